@@ -12,6 +12,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # A '<', one or more characters other than '>', then '>': tags and comments.
@@ -24,13 +25,13 @@ WORD_CHAR = r"[\p{L}\p{N}_]"
 NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def html_unescape(values: pd.Series) -> pd.Series:
     """Decode HTML character references once, as an HTML5 parser does."""
     return values.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def casefold(values: pd.Series) -> pd.Series:
     """Full Unicode case folding (so 'ß' and 'SS' compare equal)."""
     return values.map(lambda v: v.casefold() if isinstance(v, str) else v)
