@@ -19,7 +19,7 @@ from market_pulse.functions.text import clean_text
 from market_pulse.operators import quality
 from market_pulse.plans import bronze as bronze_plan
 from market_pulse.plans import checks, extract, gold, incremental, silver
-from market_pulse.session import scratch_dir, use_utc
+from market_pulse.session import materialize, scratch_dir, use_utc
 from market_pulse.sources import landing
 from market_pulse.sources.tables import read_table
 
@@ -293,7 +293,7 @@ def newest_posts_per_coin(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- extraction
 
 def _requests(spark: SparkSession, d: str) -> DataFrame:
-    return extract.requests(_t(spark, d, "payloads"))
+    return materialize(extract.requests(_t(spark, d, "payloads")))
 
 
 def extract_run(spark: SparkSession, d: str) -> DataFrame:

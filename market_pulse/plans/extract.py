@@ -21,6 +21,7 @@ from market_pulse.operators.dedup import keep_first
 from market_pulse.operators.mentions import find_mentions, name_and_ticker_terms
 from market_pulse.operators.sentiment import score_texts
 from market_pulse.operators.topk import top_k_per_group
+from market_pulse.session import materialize
 from market_pulse.sources import landing, payloads as pl
 
 TOP_COINS = 30
@@ -138,7 +139,7 @@ def tag_mentions(kept: DataFrame, universe: DataFrame) -> DataFrame:
     """
     keys = ["run_id", "feed", "entry_no"]
     terms = name_and_ticker_terms(universe, ["run_id"], ticker_case_sensitive=True, min_ticker_length=MIN_TICKER)
-    hits = find_mentions(kept, keys, "tag_text", terms, ["run_id"])
+    hits = find_mentions(kept, keys, "tag_text", terms, ["run_id"], exact_upper_only=True)
     return kept.select(*keys).join(hits, keys, "left").select(*keys, "coin_id")
 
 
@@ -156,7 +157,9 @@ def article_records(reqs: DataFrame, lexicon: DataFrame, ingested_at: dt.datetim
         published.alias("published_at"),
         F.sha1(F.encode(F.concat(F.col("link"), F.lit("|"), F.col("_title")), "UTF-8")).alias("article_id"),
     )
-    arts = score_texts(arts, "score_text", lexicon)
+    # One exchange by entry feeds both scoring and tagging, so documents are
+    # parsed and cleaned once, and the join of scores to tags is co-partitioned.
+    arts = score_texts(arts.repartition("run_id", "feed", "entry_no"), "score_text", lexicon)
     tags = tag_mentions(arts.select("run_id", "feed", "entry_no", "tag_text"), coin_universe(reqs, n))
     out = arts.join(tags, ["run_id", "feed", "entry_no"], "inner")
     return out.select(
@@ -311,7 +314,7 @@ def extract_run(payloads: DataFrame, lexicon: DataFrame, landing_root: str | Non
     ``(run_id, source, rows, failed)`` report.
     """
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
-    reqs = requests(payloads)
+    reqs = materialize(requests(payloads))
     markets = market_records(reqs, n, ingested_at)
     articles = article_records(reqs, lexicon, ingested_at, n)
     posts = post_records(reqs, lexicon, ingested_at)

@@ -290,7 +290,7 @@ def search_posts(forum_posts: DataFrame, dimension: DataFrame, as_of: dt.datetim
     )
     coins = dimension.filter((F.length("name") > 0) & (F.length("symbol") > 0)).select("coin_id", "name", "symbol")
     terms = name_and_ticker_terms(coins, ticker_case_sensitive=False)
-    hits = find_mentions(cand, ["post_id"], "_text", terms)
+    hits = find_mentions(cand, ["post_id"], "_text", terms, exact=False)
     return hits.join(cand.select("post_id", "created_at"), "post_id").select("coin_id", "post_id", "created_at")
 
 

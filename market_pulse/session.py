@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -44,3 +44,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("file:") or "://" not in path:
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where several branches of one job read the same expensive input:
+    the reliable checkpoint cuts the lineage, so a lost executor re-reads the
+    written files instead of recomputing the input, and no branch repeats
+    its shuffle.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -82,16 +82,10 @@ def land_records(records: DataFrame, root: str, source: str) -> list[str]:
     tick), so the loop is over runs, not rows; each write is a distributed
     job over that run's records.
     """
-    runs = (
-        records.select("_run_id", F.substring("_ingested_at", 1, 10).alias("d"))
-        .distinct()
-        .collect()
-    )
-    if not runs:
-        return []
     records = records.persist()
-    paths = []
     try:
+        runs = records.select("_run_id", F.substring("_ingested_at", 1, 10).alias("d")).distinct().collect()
+        paths = []
         for row in sorted(runs, key=lambda r: (r["_run_id"] or "", r["d"] or "")):
             path = landing_path(root, source, row["_run_id"], row["d"])
             (
