@@ -25,6 +25,17 @@ SEARCH_WINDOW_DAYS = 7
 NEWEST_POSTS = 300
 
 
+def exact_mean(c: str | Column) -> Column:
+    """Mean of non-null values, computed exactly in decimal, as a double.
+
+    A floating-point sum depends on the order rows arrive in, which changes
+    with partitioning; a decimal sum does not, so results (and their
+    rounding) are the same on any cluster layout.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.avg(col.cast("decimal(20,10)")).cast("double")
+
+
 def coin_dimension(snapshots: DataFrame) -> DataFrame:
     """One row per coin: attributes of its latest snapshot and when it was first seen.
 
@@ -33,8 +44,7 @@ def coin_dimension(snapshots: DataFrame) -> DataFrame:
     the least non-null time. One aggregate per coin with partial
     aggregation, rather than a window that ships every snapshot.
     """
-    has_time = F.col("last_updated_at").isNotNull()
-    order = F.struct(has_time.alias("a"), F.col("last_updated_at").alias("b"), F.col("ingested_at").alias("c"), F.col("run_id").alias("d"))
+    order = _latest_order()
     attrs = F.struct("symbol", "name", "market_cap_rank", "price_usd", "market_cap_usd", "last_updated_at")
     agg = snapshots.groupBy("coin_id").agg(
         F.max_by(attrs, order).alias("x"), F.min("last_updated_at").alias("first_seen_at")
@@ -70,7 +80,7 @@ def daily_coin_news(articles: DataFrame) -> DataFrame:
         "coin_id", F.to_date("event_at").alias("market_date")
     ).agg(
         F.count(F.lit(1)).alias("news_articles"),
-        F.avg("sentiment_compound").alias("news_sentiment_avg"),
+        exact_mean("sentiment_compound").alias("news_sentiment_avg"),
         F.count_if(label == "positive").alias("news_positive"),
         F.count_if(label == "negative").alias("news_negative"),
     )
@@ -86,7 +96,7 @@ def daily_coin_posts(posts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reddit_posts"),
         F.sum(F.col("score").cast("bigint")).alias("reddit_score"),
         F.sum(F.col("num_comments").cast("bigint")).alias("reddit_comments"),
-        F.avg("sentiment_compound").alias("reddit_sentiment_avg"),
+        exact_mean("sentiment_compound").alias("reddit_sentiment_avg"),
     )
 
 
@@ -104,6 +114,18 @@ def coin_day_spine(snapshots: DataFrame, articles: DataFrame, posts: DataFrame |
     return out.distinct()
 
 
+_ATTR_TYPE = "struct<symbol:string,name:string>"
+_ORDER_TYPE = "struct<a:boolean,b:timestamp,c:timestamp,d:string>"
+
+
+def _latest_order() -> Column:
+    """Ordering of a coin's snapshots for its latest attributes: timed rows first, then time, ingestion, run."""
+    return F.struct(
+        F.col("last_updated_at").isNotNull().alias("a"), F.col("last_updated_at").alias("b"),
+        F.col("ingested_at").alias("c"), F.col("run_id").alias("d"),
+    )
+
+
 def _tagged_union(snapshots: DataFrame, articles: DataFrame, posts: DataFrame | None) -> DataFrame:
     """The three silver tables as one stream of (coin, day, source tag, measures)."""
     def null(t: str) -> Column:
@@ -112,13 +134,15 @@ def _tagged_union(snapshots: DataFrame, articles: DataFrame, posts: DataFrame |
     p = snapshots.select(
         "coin_id", F.to_date("last_updated_at").alias("market_date"), F.lit(1).alias("_src"),
         F.col("last_updated_at").alias("_t"), "price_usd", "market_cap_usd", "volume_24h_usd",
+        F.struct("symbol", "name").alias("_attr"), _latest_order().alias("_ord"),
         null("double").alias("_news_score"), null("string").alias("_news_label"),
         null("bigint").alias("_score"), null("bigint").alias("_comments"), null("double").alias("_post_score"),
     )
+    no_attr = [null(_ATTR_TYPE).alias("_attr"), null(_ORDER_TYPE).alias("_ord")]
     n = articles.filter(F.col("coin_id").isNotNull()).select(
         "coin_id", F.to_date("event_at").alias("market_date"), F.lit(2).alias("_src"),
         null("timestamp").alias("_t"), null("double").alias("price_usd"), null("double").alias("market_cap_usd"),
-        null("double").alias("volume_24h_usd"),
+        null("double").alias("volume_24h_usd"), *no_attr,
         F.col("sentiment_compound").alias("_news_score"), F.col("sentiment_label").alias("_news_label"),
         null("bigint").alias("_score"), null("bigint").alias("_comments"), null("double").alias("_post_score"),
     )
@@ -127,7 +151,8 @@ def _tagged_union(snapshots: DataFrame, articles: DataFrame, posts: DataFrame |
         out = out.unionByName(posts.select(
             "coin_id", F.to_date("created_at").alias("market_date"), F.lit(3).alias("_src"),
             null("timestamp").alias("_t"), null("double").alias("price_usd"), null("double").alias("market_cap_usd"),
-            null("double").alias("volume_24h_usd"), null("double").alias("_news_score"), null("string").alias("_news_label"),
+            null("double").alias("volume_24h_usd"), *no_attr,
+            null("double").alias("_news_score"), null("string").alias("_news_label"),
             F.col("score").cast("bigint").alias("_score"), F.col("num_comments").cast("bigint").alias("_comments"),
             F.col("sentiment_compound").alias("_post_score"),
         ))
@@ -146,7 +171,6 @@ def coin_daily(snapshots: DataFrame, articles: DataFrame, posts: DataFrame | Non
     sentiment null. ``symbol`` and ``name`` come from the coin dimension.
     """
     built_at = built_at or dt.datetime.now(dt.timezone.utc)
-    dim = dimension if dimension is not None else coin_dimension(snapshots)
     src, t = F.col("_src"), F.col("_t")
     is_p, is_n, is_r = src == 1, src == 2, src == 3
     label = F.col("_news_label")
@@ -158,13 +182,14 @@ def coin_daily(snapshots: DataFrame, articles: DataFrame, posts: DataFrame | Non
         F.max_by(F.when(is_p, F.col("volume_24h_usd")), F.when(is_p, t)).alias("volume_24h_usd"),
         F.count_if(is_p).alias("price_snapshots"),
         F.count_if(is_n).alias("news_articles"),
-        F.avg("_news_score").alias("news_sentiment_avg"),
+        exact_mean("_news_score").alias("news_sentiment_avg"),
         F.count_if(is_n & (label == "positive")).alias("news_positive"),
         F.count_if(is_n & (label == "negative")).alias("news_negative"),
         F.count_if(is_r).alias("reddit_posts"),
         F.sum("_score").alias("reddit_score"),
         F.sum("_comments").alias("reddit_comments"),
-        F.avg("_post_score").alias("reddit_sentiment_avg"),
+        exact_mean("_post_score").alias("reddit_sentiment_avg"),
+        F.max_by("_attr", "_ord").alias("_attr"), F.max("_ord").alias("_ord"),
     )
     dated = F.col("market_date").isNotNull()
 
@@ -182,6 +207,7 @@ def coin_daily(snapshots: DataFrame, articles: DataFrame, posts: DataFrame | Non
                                        "reddit_posts", "reddit_score", "reddit_comments")],
         measure("news_sentiment_avg").alias("news_sentiment_avg"),
         measure("reddit_sentiment_avg").alias("reddit_sentiment_avg"),
+        "_attr", "_ord",
     )
     w = Window.partitionBy("coin_id").orderBy(F.col("market_date").asc_nulls_first())
     prev = F.lag("close_price_usd").over(w)
@@ -189,7 +215,16 @@ def coin_daily(snapshots: DataFrame, articles: DataFrame, posts: DataFrame | Non
         "price_change_pct_1d",
         F.when(prev.isNotNull() & (prev != 0) & F.col("close_price_usd").isNotNull(), F.col("close_price_usd") / prev - 1),
     )
-    out = g.join(dim.select("coin_id", "symbol", "name"), "coin_id", "left")
+    if dimension is None:
+        # The coin's latest attributes over all its days, from the same
+        # grouping: a window over the coin's (few) daily rows, sharing the
+        # partitioning of the one-day change.
+        latest = F.max_by("_attr", "_ord").over(Window.partitionBy("coin_id"))
+        out = g.withColumn("_latest", latest).withColumns(
+            {"symbol": F.col("_latest.symbol"), "name": F.col("_latest.name")}
+        )
+    else:
+        out = g.join(dimension.select("coin_id", "symbol", "name"), "coin_id", "left")
     return out.withColumn("_built_at", F.lit(built_at).cast("timestamp")).select(*schemas.COIN_DAILY_COLUMNS)
 
 
@@ -205,7 +240,7 @@ def feed_daily(articles: DataFrame) -> DataFrame:
     label = F.col("sentiment_label")
     return distinct_feed_articles(articles).groupBy("news_date", "feed").agg(
         F.count(F.lit(1)).alias("articles"),
-        F.avg("sentiment_compound").alias("sentiment_avg"),
+        exact_mean("sentiment_compound").alias("sentiment_avg"),
         F.count_if(label == "positive").alias("positive_articles"),
         F.count_if(label == "neutral").alias("neutral_articles"),
         F.count_if(label == "negative").alias("negative_articles"),
