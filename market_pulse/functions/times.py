@@ -98,3 +98,13 @@ def epoch_to_iso(seconds: Column) -> Column:
 def now_iso(ts: Column | None = None) -> Column:
     """ISO-8601 text with microseconds and offset, e.g. 2026-06-01T00:00:41.732795+00:00."""
     return F.date_format(ts if ts is not None else F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+
+
+def run_id(ts: Column) -> Column:
+    """The run id of a UTC time: yyyyMMdd'T'HHmmss'Z', second resolution."""
+    return F.date_format(ts, RUN_ID_FORMAT)
+
+
+def landing_date(ingested_at_text: Column) -> Column:
+    """The landing folder date (yyyy-MM-dd) of an ISO ingestion time text."""
+    return F.substring(ingested_at_text, 1, 10)

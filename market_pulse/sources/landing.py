@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from market_pulse import schemas
 from market_pulse.functions.json import STRICT_JSON_OPTIONS, is_json_object
+from market_pulse.functions.times import landing_date
 
 
 def typed_records(lines: DataFrame, source: str) -> DataFrame:
@@ -84,12 +85,12 @@ def land_records(records: DataFrame, root: str, source: str) -> list[str]:
     """
     records = records.persist()
     try:
-        runs = records.select("_run_id", F.substring("_ingested_at", 1, 10).alias("d")).distinct().collect()
+        runs = records.select("_run_id", landing_date(F.col("_ingested_at")).alias("d")).distinct().collect()
         paths = []
         for row in sorted(runs, key=lambda r: (r["_run_id"] or "", r["d"] or "")):
             path = landing_path(root, source, row["_run_id"], row["d"])
             (
-                records.filter((F.col("_run_id") == row["_run_id"]) & (F.substring("_ingested_at", 1, 10) == row["d"]))
+                records.filter((F.col("_run_id") == row["_run_id"]) & (landing_date(F.col("_ingested_at")) == row["d"]))
                 .coalesce(1)
                 .write.mode("errorifexists")
                 .option("ignoreNullFields", "false")

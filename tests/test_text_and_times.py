@@ -81,3 +81,11 @@ def test_epoch_to_iso_matches_python(spark):
         return None if v is None else dt.datetime.fromtimestamp(v, tz=dt.timezone.utc).isoformat()
 
     assert got == [py(v) for v in values]
+
+
+def test_run_id_and_landing_date(spark):
+    from market_pulse.functions.times import landing_date, run_id
+
+    df = spark.createDataFrame([(dt.datetime(2026, 6, 1, 0, 0, 35), "2026-06-01T00:00:41.732795+00:00")], "t timestamp, s string")
+    row = df.select(run_id(F.col("t")).alias("r"), landing_date(F.col("s")).alias("d")).first()
+    assert (row["r"], row["d"]) == ("20260601T000035Z", "2026-06-01")
