@@ -173,22 +173,25 @@ def landing_file_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in tables.items():
         row = F.struct(*[F.col(c) for c in df.columns if c != "_loaded_at"])
-        # Two-level count: rows per (file, row value), then per file; the
-        # first level combines map-side, so repeated files shrink early.
+        # Rows per (file, row value), then per file: both levels combine
+        # map-side, so a file loaded many times shrinks before it travels.
         per_value = df.groupBy("_source_file", row.alias("_row")).agg(
             F.count(F.lit(1)).alias("_n"), F.min("_run_id").alias("_run"),
             F.min("_loaded_at").alias("_l0"), F.min("_file_modified_at").alias("_f0"),
-            F.collect_set("_loaded_at").alias("_loads"),
         )
         per_file = per_value.groupBy("_source_file").agg(
             F.min("_run").alias("run_id"), F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_loads")))).alias("loads"),
             F.min("_l0").alias("_l0"), F.min("_f0").alias("_f0"),
         )
+        loads = (
+            df.select(F.col("_source_file").alias("_file"), "_loaded_at").distinct()
+            .groupBy("_file").agg(F.count("_loaded_at").alias("loads"))
+        )
         delay = (F.unix_micros(F.col("_l0")) - F.unix_micros(F.col("_f0"))) / F.lit(1_000_000.0)
-        audit = per_file.select(
+        audit = per_file.join(loads, F.col("_source_file").eqNullSafe(F.col("_file")), "left").select(
             F.lit(name).alias("table_name"), "_source_file", "run_id", F.col("rows").cast("bigint"),
-            F.col("distinct_rows").cast("bigint"), F.col("loads").cast("bigint"), delay.alias("load_delay_seconds"),
+            F.col("distinct_rows").cast("bigint"), F.coalesce(F.col("loads"), F.lit(0)).cast("bigint").alias("loads"),
+            delay.alias("load_delay_seconds"),
         )
         out = audit if out is None else out.unionByName(audit)
     return out
