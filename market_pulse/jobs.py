@@ -383,3 +383,18 @@ def failed_units(spark: SparkSession, d: str) -> DataFrame:
 def clean_html_text(spark: SparkSession, d: str) -> DataFrame:
     """Raw HTML pages reduced to plain text."""
     return _t(spark, d, "pages").select("page_id", clean_text(F.col("html")).alias("text"))
+
+
+def coin_news_share(spark: SparkSession, d: str) -> DataFrame:
+    """Per day, each coin's share of tagged news."""
+    return gold.coin_news_share(silver.articles(_t(spark, d, "news_articles")))
+
+
+def post_engagement_growth(spark: SparkSession, d: str) -> DataFrame:
+    """Per post and coin, score and comment growth between first and latest landing."""
+    return gold.post_engagement_growth(_t(spark, d, "forum_posts"))
+
+
+def feed_latency(spark: SparkSession, d: str) -> DataFrame:
+    """Per feed and landing day, delay from publication to first landing."""
+    return gold.feed_latency(_t(spark, d, "news_articles"))

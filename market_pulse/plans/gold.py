@@ -333,3 +333,63 @@ def newest_posts_per_coin(found: DataFrame, k: int = NEWEST_POSTS) -> DataFrame:
     """Per coin, the newest ``k`` posts (ties by post id), numbered from 1."""
     top = top_k_per_group(found, ["coin_id"], [F.col("created_at").desc_nulls_last(), F.col("post_id").asc()], k)
     return top.select("coin_id", F.col("position").cast("int"), "post_id", "created_at")
+
+
+def coin_news_share(articles: DataFrame) -> DataFrame:
+    """Per UTC day, each coin's tagged articles and its share of the day's tagged articles.
+
+    An article tagged to two coins counts once for each. Null days (no event
+    time) form their own day.
+    """
+    per_coin = articles.filter(F.col("coin_id").isNotNull()).groupBy(
+        F.to_date("event_at").alias("market_date"), "coin_id"
+    ).agg(F.count(F.lit(1)).alias("articles"))
+    day_total = F.sum("articles").over(Window.partitionBy("market_date"))
+    return per_coin.select("market_date", "coin_id", "articles", (F.col("articles") / day_total).alias("share"))
+
+
+def post_engagement_growth(forum_posts: DataFrame) -> DataFrame:
+    """Per post and coin: how score and comments grew between the first and latest landing.
+
+    A post is re-landed by every daily search that still finds it. Sightings
+    count distinct ingestion instants; the first sighting is the earliest
+    ingestion (ties: least source file) and the latest the latest (ties:
+    greatest source file), the same rule the silver table keeps.
+    """
+    df = forum_posts.filter(F.col("post_id").isNotNull() & F.col("coin_id").isNotNull()).withColumn(
+        "_at", parse_iso_utc(F.col("_ingested_at"))
+    ).filter(F.col("_at").isNotNull())
+    vals = F.struct(F.col("score").alias("score"), F.col("num_comments").alias("comments"))
+    last_order = F.struct(F.unix_micros("_at").alias("t"), F.col("_source_file").alias("f"))
+    g = df.groupBy("post_id", "coin_id").agg(
+        F.count_distinct("_at").alias("sightings"),
+        F.min("_at").alias("first_seen_at"), F.max("_at").alias("last_seen_at"),
+        F.max_by(vals, last_order).alias("_last"),
+        F.min_by(vals, F.struct(F.unix_micros("_at").alias("t"), F.col("_source_file").alias("f"))).alias("_first"),
+    )
+    return g.select(
+        "post_id", "coin_id", F.col("sightings").cast("bigint"), "first_seen_at", "last_seen_at",
+        F.col("_first.score").alias("first_score"), F.col("_last.score").alias("last_score"),
+        F.col("_first.comments").alias("first_comments"), F.col("_last.comments").alias("last_comments"),
+    )
+
+
+def feed_latency(news_articles: DataFrame) -> DataFrame:
+    """Per feed and UTC day of first landing: how long articles took from publication to landing.
+
+    Each article counts once, at its first landing (earliest ingestion, ties
+    by least source file), and only when its published time and ingestion
+    time both parse. Latency is in seconds.
+    """
+    df = news_articles.filter(F.col("article_id").isNotNull()).select(
+        "article_id", "feed", "_source_file",
+        parse_iso_utc(F.col("_ingested_at")).alias("_at"), parse_iso_utc(F.col("published_at")).alias("_pub"),
+    )
+    first = keep_first(df, ["article_id"], [F.col("_at").asc_nulls_last(), F.col("_source_file").asc_nulls_last()])
+    first = first.filter(F.col("_at").isNotNull() & F.col("_pub").isNotNull())
+    secs = (F.unix_micros("_at") - F.unix_micros("_pub")) / F.lit(1_000_000.0)
+    return first.groupBy("feed", F.to_date("_at").alias("landing_date")).agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.avg(secs).alias("avg_latency_seconds"),
+        F.max(secs).alias("max_latency_seconds"),
+    )
