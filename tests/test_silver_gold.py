@@ -127,3 +127,25 @@ def test_incremental_fact_equals_rebuild(spark, tmp_root):
     stamps = fact.groupBy("_built_at").count().collect()
     assert len(stamps) == 2                          # untouched rows keep the first build's stamp
     assert fact.filter(F.col("_built_at").isNull()).count() == 0
+
+
+def test_build_reports_all_checks_or_stops_at_failing_layer(spark, tmp_root):
+    import os
+
+    import pytest
+
+    from market_pulse.operators.quality import ChecksFailed
+    from market_pulse.plans import checks
+
+    d = data_dir("sf0.01")
+    ls = read_table(spark, d, "landing_lines")
+    b = {t: read_table(spark, d, t) for t in ("coin_markets", "news_articles", "forum_posts")}
+    report = checks.build_all(spark, ls, b, f"{tmp_root}/a")
+    rows = {(r["table_name"], r["check_name"]): r["failures"] for r in report.collect()}
+    assert len(rows) == 25 and rows[("silver_snapshots", "not_null:last_updated_at")] > 0
+    again = {(r["table_name"], r["check_name"]): r["failures"] for r in checks.build_all(spark, ls, b, f"{tmp_root}/a").collect()}
+    assert again == rows                                   # nothing new to load: same report
+    with pytest.raises(ChecksFailed) as err:
+        checks.build_all(spark, ls, b, f"{tmp_root}/b", stop_on_failure=True)
+    assert "silver_snapshots.not_null:last_updated_at" in str(err.value)
+    assert os.path.isdir(f"{tmp_root}/b/silver_snapshots") and not os.path.exists(f"{tmp_root}/b/coin_daily")
