@@ -10,17 +10,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from market_pulse.functions.json import STRICT_JSON_OPTIONS, is_json_array, is_json_object
+from market_pulse.functions.json import STRICT_JSON_OPTIONS, is_json_array, is_json_object, typed_value
 from market_pulse.operators.dedup import keep_first
 
 REQUEST_KEY = ["source", "run_id", "unit", "page_no"]
 
-MARKET_ARRAY_DDL = (
-    "ARRAY<STRUCT<id: STRING, symbol: STRING, name: STRING, market_cap_rank: BIGINT, "
-    "current_price: DOUBLE, market_cap: DOUBLE, total_volume: DOUBLE, high_24h: DOUBLE, "
-    "low_24h: DOUBLE, price_change_percentage_24h: DOUBLE, circulating_supply: DOUBLE, "
-    "last_updated: STRING>>"
-)
+# Fields of a market object and of a listed post, with their types. Bodies are
+# read as structs of VARIANT so that each value is typed by its JSON type.
+MARKET_FIELDS = [
+    ("id", "STRING"), ("symbol", "STRING"), ("name", "STRING"), ("market_cap_rank", "BIGINT"),
+    ("current_price", "DOUBLE"), ("market_cap", "DOUBLE"), ("total_volume", "DOUBLE"), ("high_24h", "DOUBLE"),
+    ("low_24h", "DOUBLE"), ("price_change_percentage_24h", "DOUBLE"), ("circulating_supply", "DOUBLE"),
+    ("last_updated", "STRING"),
+]
+POST_FIELDS = [
+    ("id", "STRING"), ("subreddit", "STRING"), ("title", "STRING"), ("selftext", "STRING"), ("author", "STRING"),
+    ("score", "BIGINT"), ("upvote_ratio", "DOUBLE"), ("num_comments", "BIGINT"), ("created_utc", "DOUBLE"),
+    ("url", "STRING"), ("permalink", "STRING"),
+]
+
+
+def _variant_struct(fields: list[tuple[str, str]]) -> str:
+    return "STRUCT<" + ", ".join(f"`{n}`: VARIANT" for n, _ in fields) + ">"
+
+
+def _typed(e: Column, fields: list[tuple[str, str]]) -> Column:
+    return F.struct(*[typed_value(e[n], t).alias(n) for n, t in fields])
 
 RSS_DDL = (
     "channel STRUCT<item: ARRAY<STRUCT<title: STRING, link: STRING, description: STRING, "
@@ -33,9 +48,7 @@ ATOM_DDL = (
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 LISTING_DDL = (
-    "data STRUCT<after: STRING, children: ARRAY<STRUCT<data: STRUCT<id: STRING, subreddit: STRING, "
-    "title: STRING, selftext: STRING, author: STRING, score: BIGINT, upvote_ratio: DOUBLE, "
-    "num_comments: BIGINT, created_utc: DOUBLE, url: STRING, permalink: STRING>>>>"
+    "data STRUCT<after: VARIANT, children: ARRAY<STRUCT<data: " + _variant_struct(POST_FIELDS) + ">>>"
 )
 
 # The first element of an XML document, after the prolog, comments and DOCTYPE.
@@ -63,8 +76,9 @@ def market_objects(requests: DataFrame) -> DataFrame:
     usable = requests.filter(
         (F.col("source") == "coingecko") & (F.col("status") == 200) & is_json_array(F.col("body"))
     )
-    arr = F.from_json(F.col("body"), MARKET_ARRAY_DDL, STRICT_JSON_OPTIONS)
-    return usable.select("run_id", F.posexplode(arr).alias("pos", "o")).select("run_id", "pos", "o.*")
+    arr = F.from_json(F.col("body"), f"ARRAY<{_variant_struct(MARKET_FIELDS)}>", STRICT_JSON_OPTIONS)
+    objs = F.transform(arr, lambda e: _typed(e, MARKET_FIELDS))
+    return usable.select("run_id", F.posexplode(objs).alias("pos", "o")).select("run_id", "pos", "o.*")
 
 
 def runs_with_markets(requests: DataFrame) -> DataFrame:
@@ -165,9 +179,10 @@ def listing_pages(requests: DataFrame) -> DataFrame:
     reddit = requests.filter(F.col("source") == "reddit")
     parsed = F.from_json(F.col("body"), LISTING_DDL, STRICT_JSON_OPTIONS)
     is_obj = is_json_object(F.col("body"))
+    children = F.transform(parsed["data"]["children"], lambda c: F.struct(_typed(c["data"], POST_FIELDS).alias("data")))
     return reddit.select(
         "run_id", F.col("unit").alias("coin_id"), "page_no", "status",
         is_obj.alias("is_object"),
-        F.when(is_obj, parsed["data"]["after"]).alias("after"),
-        F.when(is_obj, parsed["data"]["children"]).alias("children"),
+        F.when(is_obj, typed_value(parsed["data"]["after"], "STRING")).alias("after"),
+        F.when(is_obj, children).alias("children"),
     )
