@@ -104,3 +104,80 @@ def test_unseen_files_compares_exact_paths(spark):
     got = {r["file_path"]: r["lines"] for r in bronze.unseen_files(ls, {"reddit": loaded, "news": loaded}).collect()}
     assert got == {"/l/news/b.json": 3, "/l/coingecko/c.json": 1}
     assert os.sep == "/"
+
+
+def _python_problems(source, line):
+    import json
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        obj = json.loads(line, parse_constant=no_constants)
+    except ValueError:
+        return [("not_json", None)]
+    if not isinstance(obj, dict):
+        return [("not_json", None)]
+    out = []
+    for name, typ in schemas.landed_fields(source):
+        v = obj.get(name)
+        if v is None or typ == "STRING":
+            continue
+        if typ == "BIGINT" and not (isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63):
+            out.append(("wrong_type", name))
+        if typ == "DOUBLE" and not (isinstance(v, (int, float)) and not isinstance(v, bool)):
+            out.append(("wrong_type", name))
+    return out
+
+
+def test_malformed_lines_equal_python_on_landing_lines(spark):
+    from compare import data_dir
+
+    for scale in ("sf0.01", "odd"):
+        ls = spark.read.parquet(f"{data_dir(scale)}/landing_lines.parquet")
+        want = sorted(
+            (r["file_path"], r["line_no"], p, f or "")
+            for r in ls.collect() for p, f in _python_problems(r["source"], r["line"])
+        )
+        got = sorted((r["file_path"], r["line_no"], r["problem"], r["field"] or "")
+                     for r in bronze.malformed_lines(ls).collect())
+        assert got == want and len(got) > 0
+
+
+def _python_typed(source, line):
+    import json
+
+    fields = schemas.landed_fields(source)
+    try:
+        obj = json.loads(line, parse_constant=lambda n: (_ for _ in ()).throw(ValueError(n)))
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return tuple(None for _ in fields)
+    out = []
+    for name, typ in fields:
+        v = obj.get(name)
+        if v is None:
+            out.append(None)
+        elif typ == "STRING":
+            out.append(v if isinstance(v, str) else json.dumps(v))
+        elif typ == "BIGINT":
+            ok = isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63
+            out.append(v if ok else None)
+        else:
+            ok = isinstance(v, (int, float)) and not isinstance(v, bool)
+            out.append(float(v) if ok else None)
+    return tuple(out)
+
+
+def test_bronze_rows_equal_python_typing(spark):
+    from compare import data_dir, normalise
+
+    ls = spark.read.parquet(f"{data_dir('sf0.01')}/landing_lines.parquet")
+    for source in schemas.SOURCES:
+        mine = ls.filter(F.col("source") == source)
+        names = [n for n, _ in schemas.landed_fields(source)]
+        got = normalise([(r["_source_file"],) + tuple(r[n] for n in names)
+                         for r in landing.bronze_rows(mine, source, T).collect()])
+        want = normalise([(r["file_path"],) + _python_typed(source, r["line"]) for r in mine.collect()])
+        assert got == want
