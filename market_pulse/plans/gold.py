@@ -1,10 +1,12 @@
 """Gold: the coin dimension, daily facts, and the sentiment-versus-price answer.
 
-Days are UTC calendar dates. The daily coin fact is built by one grouping
-over the union of the three silver tables (each row tagged by its source)
-instead of three aggregates joined onto a spine: a single shuffle, with
-partial aggregation map-side, so a coin that holds a large share of the rows
-is combined before it crosses the network.
+Days are UTC calendar dates. The daily coin fact is built by one hash
+aggregation over the union of the three silver tables (each row tagged by
+its source) instead of three aggregates joined onto a spine: a single
+shuffle, with partial aggregation map-side, so a coin that holds a large
+share of the rows is combined before it crosses the network. The coin's
+name and symbol come from the dimension, a small per-coin aggregate of the
+snapshots that is joined (broadcast when small) onto the daily rows.
 """
 
 from __future__ import annotations
@@ -114,10 +116,6 @@ def coin_day_spine(snapshots: DataFrame, articles: DataFrame, posts: DataFrame |
     return out.distinct()
 
 
-_ATTR_TYPE = "struct<symbol:string,name:string>"
-_ORDER_TYPE = "struct<a:boolean,b:timestamp,c:timestamp,d:string>"
-
-
 def _latest_order() -> Column:
     """Ordering of a coin's snapshots for its latest attributes: timed rows first, then time, ingestion, run."""
     return F.struct(
@@ -134,15 +132,13 @@ def _tagged_union(snapshots: DataFrame, articles: DataFrame, posts: DataFrame |
     p = snapshots.select(
         "coin_id", F.to_date("last_updated_at").alias("market_date"), F.lit(1).alias("_src"),
         F.col("last_updated_at").alias("_t"), "price_usd", "market_cap_usd", "volume_24h_usd",
-        F.struct("symbol", "name").alias("_attr"), _latest_order().alias("_ord"),
         null("double").alias("_news_score"), null("string").alias("_news_label"),
         null("bigint").alias("_score"), null("bigint").alias("_comments"), null("double").alias("_post_score"),
     )
-    no_attr = [null(_ATTR_TYPE).alias("_attr"), null(_ORDER_TYPE).alias("_ord")]
     n = articles.filter(F.col("coin_id").isNotNull()).select(
         "coin_id", F.to_date("event_at").alias("market_date"), F.lit(2).alias("_src"),
         null("timestamp").alias("_t"), null("double").alias("price_usd"), null("double").alias("market_cap_usd"),
-        null("double").alias("volume_24h_usd"), *no_attr,
+        null("double").alias("volume_24h_usd"),
         F.col("sentiment_compound").alias("_news_score"), F.col("sentiment_label").alias("_news_label"),
         null("bigint").alias("_score"), null("bigint").alias("_comments"), null("double").alias("_post_score"),
     )
@@ -151,7 +147,7 @@ def _tagged_union(snapshots: DataFrame, articles: DataFrame, posts: DataFrame |
         out = out.unionByName(posts.select(
             "coin_id", F.to_date("created_at").alias("market_date"), F.lit(3).alias("_src"),
             null("timestamp").alias("_t"), null("double").alias("price_usd"), null("double").alias("market_cap_usd"),
-            null("double").alias("volume_24h_usd"), *no_attr,
+            null("double").alias("volume_24h_usd"),
             null("double").alias("_news_score"), null("string").alias("_news_label"),
             F.col("score").cast("bigint").alias("_score"), F.col("num_comments").cast("bigint").alias("_comments"),
             F.col("sentiment_compound").alias("_post_score"),
@@ -189,7 +185,6 @@ def coin_daily(snapshots: DataFrame, articles: DataFrame, posts: DataFrame | Non
         F.sum("_score").alias("reddit_score"),
         F.sum("_comments").alias("reddit_comments"),
         exact_mean("_post_score").alias("reddit_sentiment_avg"),
-        F.max_by("_attr", "_ord").alias("_attr"), F.max("_ord").alias("_ord"),
     )
     dated = F.col("market_date").isNotNull()
 
@@ -207,7 +202,6 @@ def coin_daily(snapshots: DataFrame, articles: DataFrame, posts: DataFrame | Non
                                        "reddit_posts", "reddit_score", "reddit_comments")],
         measure("news_sentiment_avg").alias("news_sentiment_avg"),
         measure("reddit_sentiment_avg").alias("reddit_sentiment_avg"),
-        "_attr", "_ord",
     )
     w = Window.partitionBy("coin_id").orderBy(F.col("market_date").asc_nulls_first())
     prev = F.lag("close_price_usd").over(w)
@@ -215,16 +209,11 @@ def coin_daily(snapshots: DataFrame, articles: DataFrame, posts: DataFrame | Non
         "price_change_pct_1d",
         F.when(prev.isNotNull() & (prev != 0) & F.col("close_price_usd").isNotNull(), F.col("close_price_usd") / prev - 1),
     )
-    if dimension is None:
-        # The coin's latest attributes over all its days, from the same
-        # grouping: a window over the coin's (few) daily rows, sharing the
-        # partitioning of the one-day change.
-        latest = F.max_by("_attr", "_ord").over(Window.partitionBy("coin_id"))
-        out = g.withColumn("_latest", latest).withColumns(
-            {"symbol": F.col("_latest.symbol"), "name": F.col("_latest.name")}
-        )
-    else:
-        out = g.join(dimension.select("coin_id", "symbol", "name"), "coin_id", "left")
+    # Attributes come from the dimension, aggregated from the snapshots (the
+    # smallest source): kept out of the grouping above so that it stays a
+    # hash aggregate (a struct-valued max_by would force a sort of every row).
+    dim = dimension if dimension is not None else coin_dimension(snapshots)
+    out = g.join(dim.select("coin_id", "symbol", "name"), "coin_id", "left")
     return out.withColumn("_built_at", F.lit(built_at).cast("timestamp")).select(*schemas.COIN_DAILY_COLUMNS)
 
 
