@@ -173,25 +173,29 @@ def landing_file_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in tables.items():
         row = F.struct(*[F.col(c) for c in df.columns if c != "_loaded_at"])
-        # Rows per (file, row value), then per file: both levels combine
-        # map-side, so a file loaded many times shrinks before it travels.
-        per_value = df.groupBy("_source_file", row.alias("_row")).agg(
-            F.count(F.lit(1)).alias("_n"), F.min("_run_id").alias("_run"),
-            F.min("_loaded_at").alias("_l0"), F.min("_file_modified_at").alias("_f0"),
+        # Every level keeps fixed-width buffers (counts, times), so each is a
+        # hash aggregate with map-side combining; the one string minimum runs
+        # over distinct (file, run) pairs only.
+        per_file = (
+            df.groupBy("_source_file", row.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("_source_file").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         )
-        per_file = per_value.groupBy("_source_file").agg(
-            F.min("_run").alias("run_id"), F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-            F.min("_l0").alias("_l0"), F.min("_f0").alias("_f0"),
+        times = df.groupBy(F.col("_source_file").alias("_f")).agg(
+            F.min("_loaded_at").alias("_l0"), F.min("_file_modified_at").alias("_f0"),
+            F.count_distinct("_loaded_at").alias("loads"),
         )
-        loads = (
-            df.select(F.col("_source_file").alias("_file"), "_loaded_at").distinct()
-            .groupBy("_file").agg(F.count("_loaded_at").alias("loads"))
+        runs = (
+            df.select(F.col("_source_file").alias("_r"), "_run_id").distinct()
+            .groupBy("_r").agg(F.min("_run_id").alias("run_id"))
         )
         delay = (F.unix_micros(F.col("_l0")) - F.unix_micros(F.col("_f0"))) / F.lit(1_000_000.0)
-        audit = per_file.join(loads, F.col("_source_file").eqNullSafe(F.col("_file")), "left").select(
-            F.lit(name).alias("table_name"), "_source_file", "run_id", F.col("rows").cast("bigint"),
-            F.col("distinct_rows").cast("bigint"), F.coalesce(F.col("loads"), F.lit(0)).cast("bigint").alias("loads"),
-            delay.alias("load_delay_seconds"),
+        audit = (
+            per_file.join(times, F.col("_source_file").eqNullSafe(F.col("_f")), "left")
+            .join(runs, F.col("_source_file").eqNullSafe(F.col("_r")), "left")
+            .select(
+                F.lit(name).alias("table_name"), "_source_file", "run_id", F.col("rows").cast("bigint"),
+                F.col("distinct_rows").cast("bigint"), F.col("loads").cast("bigint"), delay.alias("load_delay_seconds"),
+            )
         )
         out = audit if out is None else out.unionByName(audit)
     return out
