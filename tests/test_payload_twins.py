@@ -116,3 +116,43 @@ def test_listing_posts_equal_python_json(spark, scale):
             want.extend(posts)
     got = [tuple(r) for r in extract.listing_posts(extract.requests(p)).collect()]
     assert normalise(got) == normalise(want) and len(got) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_top_coins_and_universe_equal_python(spark, scale):
+    p = read_table(spark, data_dir(scale), "payloads")
+    want_top, want_uni = [], []
+    for r in _latest(p.collect()):
+        if r["source"] != "coingecko" or r["status"] != 200 or r["body"] is None:
+            continue
+        try:
+            arr = json.loads(r["body"])
+        except ValueError:
+            continue
+        if not isinstance(arr, list):
+            continue
+        objs = [(i, o) for i, o in enumerate(arr) if isinstance(o, dict)]
+
+        def cap(o):
+            v = o.get("market_cap")
+            return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+        def sid(o):
+            v = o.get("id")
+            return v if isinstance(v, str) else None
+
+        ranked = sorted(objs, key=lambda io: (cap(io[1]) is None, -(cap(io[1]) or 0), sid(io[1]) is None,
+                                              sid(io[1]) or "", io[0]))[:30]
+        want_top += [(r["run_id"], n, sid(o), cap(o)) for n, (_, o) in enumerate(ranked, start=1)]
+        best = {}
+        for i, o in ranked:
+            name, sym = o.get("name"), o.get("symbol")
+            if not all(isinstance(v, str) and v for v in (sid(o), name, sym)):
+                continue
+            key = sid(o)
+            if key not in best or (cap(o) or float("-inf"), -i) > (cap(best[key][1]) or float("-inf"), -best[key][0]):
+                best[key] = (i, o)
+        want_uni += [(r["run_id"], k, o["name"], o["symbol"]) for k, (_, o) in best.items()]
+    reqs = extract.requests(p)
+    assert normalise([tuple(x) for x in extract.top_coins_by_market_cap(reqs).collect()]) == normalise(want_top)
+    assert normalise([tuple(x) for x in extract.coin_universe(reqs).collect()]) == normalise(want_uni)
