@@ -398,3 +398,8 @@ def post_engagement_growth(spark: SparkSession, d: str) -> DataFrame:
 def feed_latency(spark: SparkSession, d: str) -> DataFrame:
     """Per feed and landing day, delay from publication to first landing."""
     return gold.feed_latency(_t(spark, d, "news_articles"))
+
+
+def lexicon_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Per source and landing day, the share of landed text the sentiment lexicon reaches."""
+    return gold.lexicon_coverage(_t(spark, d, "news_articles"), _t(spark, d, "forum_posts"), _t(spark, d, "lexicon"))

@@ -21,6 +21,7 @@ from market_pulse.functions.times import parse_iso_utc
 from market_pulse.operators import quality
 from market_pulse.operators.dedup import keep_first
 from market_pulse.operators.mentions import find_mentions, name_and_ticker_terms
+from market_pulse.operators.sentiment import lexicon_hits
 from market_pulse.operators.topk import top_k_per_group
 
 SEARCH_WINDOW_DAYS = 7
@@ -382,3 +383,27 @@ def feed_latency(news_articles: DataFrame) -> DataFrame:
         F.avg(secs).alias("avg_latency_seconds"),
         F.max(secs).alias("max_latency_seconds"),
     )
+
+
+def lexicon_coverage(news_articles: DataFrame, forum_posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per source and UTC day of landing: how much landed text the sentiment lexicon reaches.
+
+    News texts are ``title. summary`` (as scored at extraction), post texts
+    their titles; each landed row counts. ``covered_texts`` have at least one
+    lexicon token; shares are null for a day without tokens.
+    """
+    news = news_articles.select(
+        F.lit("news_articles").alias("table_name"), F.col("_ingested_at"),
+        F.when(F.coalesce(F.col("summary"), F.lit("")) == "", F.col("title"))
+        .otherwise(F.concat_ws(". ", "title", "summary")).alias("_text"),
+    )
+    posts = forum_posts.select(F.lit("forum_posts").alias("table_name"), F.col("_ingested_at"), F.col("title").alias("_text"))
+    texts = lexicon_hits(news.unionByName(posts), "_text", lexicon)
+    g = texts.groupBy("table_name", F.to_date(parse_iso_utc(F.col("_ingested_at"))).alias("landing_date")).agg(
+        F.count(F.lit(1)).alias("texts"), F.count_if(F.col("scored_tokens") > 0).alias("covered_texts"),
+        F.sum("tokens").alias("tokens"), F.sum("scored_tokens").alias("scored_tokens"),
+    )
+    return g.select(
+        "table_name", "landing_date", "texts", "covered_texts", "tokens", "scored_tokens",
+        F.when(F.col("tokens") > 0, F.col("scored_tokens") / F.col("tokens")).alias("token_share"),
+    )

@@ -89,3 +89,38 @@ def test_search_posts_equal_brute_force(spark):
             if _matches(c["name"], text, True) or _matches(c["symbol"], text, True):
                 want.add((c["coin_id"], p["post_id"]))
     assert got == want and len(got) > 0
+
+
+def test_lexicon_coverage_equals_python(spark):
+    import datetime as dt
+    import string
+
+    from compare import normalise
+
+    d = data_dir("sf0.01")
+    lex = {r["token"].lower() for r in read_table(spark, d, "lexicon").collect()}
+
+    def counts(text):
+        toks = []
+        for t in (text or "").split():
+            s = t.strip(string.punctuation)
+            toks.append(t if len(s) <= 2 else s)
+        return len(toks), sum(1 for t in toks if t.lower() in lex)
+
+    agg = {}
+    for table, key in (("news_articles", "news"), ("forum_posts", "posts")):
+        for r in read_table(spark, d, table).collect():
+            if key == "news":
+                text = r["title"] if not r["summary"] else f"{r['title']}. {r['summary']}"
+            else:
+                text = r["title"]
+            day = dt.datetime.fromisoformat(r["_ingested_at"]).astimezone(dt.timezone.utc).date()
+            n, k = counts(text)
+            a = agg.setdefault((table, day), [0, 0, 0, 0])
+            a[0] += 1
+            a[1] += k > 0
+            a[2] += n
+            a[3] += k
+    want = [(t, day, a, c, n, k, (k / n) if n else None) for (t, day), (a, c, n, k) in agg.items()]
+    got = [tuple(r) for r in jobs.lexicon_coverage(spark, d).collect()]
+    assert normalise(got) == normalise(want)
