@@ -23,11 +23,19 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def _repeatable(df: DataFrame, used: Sequence[str]) -> list[Column]:
+    """Every other column, ascending with nulls last: rows tied on the rule
+    still resolve the same way on every run and in every merge."""
+    return [F.col(c).asc_nulls_last() for c in df.columns if c not in used]
+
+
 def latest_wins(df: DataFrame, keys: Sequence[str], at: str = "ingested_at", tiebreak: str = "_source_file") -> DataFrame:
-    """Survivor: latest ``at`` (nulls last), then greatest ``tiebreak``."""
-    return keep_first(df, keys, [F.col(at).desc_nulls_last(), F.col(tiebreak).desc_nulls_last()])
+    """Survivor: latest ``at`` (nulls last), then greatest ``tiebreak``, then the rest of the row."""
+    rule = [F.col(at).desc_nulls_last(), F.col(tiebreak).desc_nulls_last()]
+    return keep_first(df, keys, rule + _repeatable(df, [*keys, at, tiebreak]))
 
 
 def earliest_wins(df: DataFrame, keys: Sequence[str], at: str = "ingested_at", tiebreak: str = "_source_file") -> DataFrame:
-    """Survivor: earliest ``at`` (nulls first), then least ``tiebreak``."""
-    return keep_first(df, keys, [F.col(at).asc_nulls_first(), F.col(tiebreak).asc_nulls_last()])
+    """Survivor: earliest ``at`` (nulls first), then least ``tiebreak``, then the rest of the row."""
+    rule = [F.col(at).asc_nulls_first(), F.col(tiebreak).asc_nulls_last()]
+    return keep_first(df, keys, rule + _repeatable(df, [*keys, at, tiebreak]))

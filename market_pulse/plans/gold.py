@@ -350,12 +350,16 @@ def post_engagement_growth(forum_posts: DataFrame) -> DataFrame:
         "_at", parse_iso_utc(F.col("_ingested_at"))
     ).filter(F.col("_at").isNotNull())
     vals = F.struct(F.col("score").alias("score"), F.col("num_comments").alias("comments"))
-    last_order = F.struct(F.unix_micros("_at").alias("t"), F.col("_source_file").alias("f"))
+    # Sighting order: time, then source file, then the values themselves, so
+    # rows tied on time and file still resolve the same way on every run.
+    order = F.struct(
+        F.unix_micros("_at").alias("t"), F.col("_source_file").alias("f"),
+        F.col("score").alias("s"), F.col("num_comments").alias("c"),
+    )
     g = df.groupBy("post_id", "coin_id").agg(
         F.count_distinct("_at").alias("sightings"),
         F.min("_at").alias("first_seen_at"), F.max("_at").alias("last_seen_at"),
-        F.max_by(vals, last_order).alias("_last"),
-        F.min_by(vals, F.struct(F.unix_micros("_at").alias("t"), F.col("_source_file").alias("f"))).alias("_first"),
+        F.max_by(vals, order).alias("_last"), F.min_by(vals, order).alias("_first"),
     )
     return g.select(
         "post_id", "coin_id", F.col("sightings").cast("bigint"), "first_seen_at", "last_seen_at",
@@ -375,7 +379,10 @@ def feed_latency(news_articles: DataFrame) -> DataFrame:
         "article_id", "feed", "_source_file",
         parse_iso_utc(F.col("_ingested_at")).alias("_at"), parse_iso_utc(F.col("published_at")).alias("_pub"),
     )
-    first = keep_first(df, ["article_id"], [F.col("_at").asc_nulls_last(), F.col("_source_file").asc_nulls_last()])
+    first = keep_first(df, ["article_id"], [
+        F.col("_at").asc_nulls_last(), F.col("_source_file").asc_nulls_last(),
+        F.col("feed").asc_nulls_last(), F.col("_pub").asc_nulls_last(),
+    ])
     first = first.filter(F.col("_at").isNotNull() & F.col("_pub").isNotNull())
     secs = (F.unix_micros("_at") - F.unix_micros("_pub")) / F.lit(1_000_000.0)
     return first.groupBy("feed", F.to_date("_at").alias("landing_date")).agg(

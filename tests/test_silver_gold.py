@@ -94,8 +94,12 @@ def test_feed_fact_counts_article_variants(spark):
     assert {r["article_id"]: r["variants"] for r in gold.article_conflicts(arts).collect()} == {"b": 2}
 
 
-def test_upserts_equal_rebuild_and_replay_is_idempotent(spark, tmp_root):
-    d = data_dir("sf0.01")
+import pytest
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_upserts_equal_rebuild_and_replay_is_idempotent(spark, tmp_root, scale):
+    d = data_dir(scale)
     ls = read_table(spark, d, "landing_lines")
     cases = [
         ("coin_markets", "coingecko", silver.snapshots, silver.upsert_snapshots, schemas.SNAPSHOT_COLUMNS),
