@@ -117,8 +117,9 @@ def test_upserts_equal_rebuild_and_replay_is_idempotent(spark, tmp_root, scale):
         assert diff(spark_rows(again.select(*cols)), spark_rows(rebuilt)) == "", table
 
 
-def test_incremental_fact_equals_rebuild(spark, tmp_root):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_incremental_fact_equals_rebuild(spark, tmp_root, scale):
+    d = data_dir(scale)
     ls = read_table(spark, d, "landing_lines")
     b = {t: read_table(spark, d, t) for t in ("coin_markets", "news_articles", "forum_posts")}
     fact = incremental.refresh_job(spark, ls, b, tmp_root)
