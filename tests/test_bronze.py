@@ -181,3 +181,17 @@ def test_bronze_rows_equal_python_typing(spark):
                          for r in landing.bronze_rows(mine, source, T).collect()])
         want = normalise([(r["file_path"],) + _python_typed(source, r["line"]) for r in mine.collect()])
         assert got == want
+
+
+def test_stream_load_equals_batch_load(spark, tmp_root):
+    from compare import data_dir, diff, spark_rows
+
+    ls = spark.read.parquet(f"{data_dir('sf0.01')}/landing_lines.parquet").filter(F.col("source") == "news")
+    files = ls.select("file_path").distinct().count()
+    ls.repartition(files, "file_path").write.parquet(f"{tmp_root}/arrivals")
+    stream = spark.readStream.schema(schemas.LANDING_LINES_DDL).option("maxFilesPerTrigger", 2).parquet(f"{tmp_root}/arrivals")
+    bronze_stream.load_stream(stream, "news", f"{tmp_root}/bronze", f"{tmp_root}/ckpt")
+    streamed = bronze_stream.read_stream_bronze(spark, "news", f"{tmp_root}/bronze")
+    batch = landing.bronze_rows(ls, "news", T)
+    cols = [c for c in batch.columns if c != "_loaded_at"]
+    assert diff(spark_rows(streamed, cols), spark_rows(batch, cols)) == ""
