@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -307,8 +308,8 @@ def _land(spark: SparkSession, recs: DataFrame, source: str) -> DataFrame:
     landing.land_records(recs, root, source)
     try:
         return spark.read.schema(schemas.landed_ddl(source)).json(f"{root}/{source}/*/*.json")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":      # no run had records to land
             return spark.createDataFrame([], schemas.landed_ddl(source))
         raise
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,12 +57,13 @@ def new_bronze_rows(lines: DataFrame, bronze: DataFrame | None, source: str,
 
 
 def _readable(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
         df = spark.read.schema(ddl).parquet(path)
         df.limit(0).collect()
         return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
