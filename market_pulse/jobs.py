@@ -134,15 +134,23 @@ def silver_posts(spark: SparkSession, d: str) -> DataFrame:
     return _store(spark, silver.posts(_t(spark, d, "forum_posts")), f"{scratch_dir(spark, 'silver')}/silver_posts")
 
 
+# Per source: silver rebuild, key-wise merge, and the silver table's columns.
+_SILVER_OF = {
+    schemas.MARKETS: (silver.snapshots, silver.upsert_snapshots, schemas.SNAPSHOT_COLUMNS),
+    schemas.NEWS: (silver.articles, silver.upsert_articles, schemas.ARTICLE_COLUMNS),
+    schemas.POSTS: (silver.posts, silver.upsert_posts, schemas.POST_COLUMNS),
+}
+
+
 def _upsert(spark: SparkSession, d: str, source: str) -> DataFrame:
-    name = schemas.BRONZE_TABLE[source]
-    build = {schemas.MARKETS: silver.snapshots, schemas.NEWS: silver.articles, schemas.POSTS: silver.posts}[source]
-    merge = {schemas.MARKETS: silver.upsert_snapshots, schemas.NEWS: silver.upsert_articles,
-             schemas.POSTS: silver.upsert_posts}[source]
-    cols = {schemas.MARKETS: schemas.SNAPSHOT_COLUMNS, schemas.NEWS: schemas.ARTICLE_COLUMNS,
-            schemas.POSTS: schemas.POST_COLUMNS}[source]
+    """Store silver over the given bronze, append unseen landing files to bronze, merge them in by key.
+
+    The stored table keeps its ``_source_file`` lineage so the merge applies
+    the same tie-break as a rebuild; the returned table drops it.
+    """
+    build, merge, cols = _SILVER_OF[source]
     root = scratch_dir(spark, "upsert")
-    loaded = _t(spark, d, name)
+    loaded = _t(spark, d, schemas.BRONZE_TABLE[source])
     stored_path = f"{root}/silver"
     _store(spark, build(loaded, keep_lineage=True), stored_path)
     bronze_plan.append_bronze(_t(spark, d, "landing_lines"), source, loaded, f"{root}/bronze", _now())
