@@ -124,3 +124,13 @@ def test_lexicon_coverage_equals_python(spark):
     want = [(t, day, a, c, n, k, (k / n) if n else None) for (t, day), (a, c, n, k) in agg.items()]
     got = [tuple(r) for r in jobs.lexicon_coverage(spark, d).collect()]
     assert normalise(got) == normalise(want)
+
+
+def test_lexicon_hits_join_path_equals_map_path(spark):
+    from market_pulse.operators.sentiment import lexicon_hits
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "i int, t string")
+    lex = spark.createDataFrame(LEX, "token string, valence double")
+    inline = [tuple(r) for r in lexicon_hits(df, "t", lex).orderBy("i").collect()]
+    joined = [tuple(r) for r in lexicon_hits(df, "t", lex, max_lexicon=2).orderBy("i").collect()]
+    assert inline == joined and inline[3][2:] == (1, 1)
