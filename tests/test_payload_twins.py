@@ -156,3 +156,64 @@ def test_top_coins_and_universe_equal_python(spark, scale):
     reqs = extract.requests(p)
     assert normalise([tuple(x) for x in extract.top_coins_by_market_cap(reqs).collect()]) == normalise(want_top)
     assert normalise([tuple(x) for x in extract.coin_universe(reqs).collect()]) == normalise(want_uni)
+
+
+_MONTHS = {m: i for i, m in enumerate(
+    ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"], start=1)}
+_ZONES = {"GMT": 0, "UT": 0, "UTC": 0, "Z": 0, "EST": -300, "EDT": -240, "CST": -360, "CDT": -300,
+          "MST": -420, "MDT": -360, "PST": -480, "PDT": -420}
+_RFC = re.compile(r"^(?:[A-Za-z]+\s*,\s*)?(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})\s+(\d{2}):(\d{2})(?::(\d{2}))?\s+([A-Za-z]+|[+-]\d{4})$",
+                  re.ASCII)
+
+
+def _py_feed_date(text):
+    import datetime as dt
+
+    if text is None:
+        return None
+    t = text.strip()
+    m = _RFC.match(t)
+    if m:
+        d, mon, y, hh, mi, ss, zone = m.groups()
+        month = _MONTHS.get(mon.lower())
+        z = zone.upper()
+        if z in _ZONES:
+            off = _ZONES[z]
+        elif re.fullmatch(r"[+-]\d{4}", z):
+            sign = 1 if z[0] == "+" else -1
+            if int(z[1:3]) > 18 or int(z[3:]) > 59:
+                return None
+            off = sign * (int(z[1:3]) * 60 + int(z[3:]))
+        else:
+            return None
+        try:
+            value = dt.datetime(int(y), month or 0, int(d), int(hh), int(mi), int(ss or 0))
+        except (ValueError, TypeError):
+            return None
+        return value - dt.timedelta(minutes=off)
+    iso = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?", t)
+    if not iso:
+        return None
+    y, mo, d, hh, mi, ss, zone = iso.groups()
+    try:
+        value = dt.datetime(int(y), int(mo), int(d), int(hh or 0), int(mi or 0), int(ss or 0))
+    except ValueError:
+        return None
+    if zone and zone != "Z":
+        digits = zone[1:].replace(":", "")
+        if int(digits[:2]) > 18 or int(digits[2:]) > 59:
+            return None
+        value -= (1 if zone[0] == "+" else -1) * dt.timedelta(hours=int(digits[:2]), minutes=int(digits[2:]))
+    return value
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_feed_dates_equal_python(spark, scale):
+    reqs = extract.requests(read_table(spark, data_dir(scale), "payloads"))
+    entries = extract.feed_entries(reqs)
+    want = {}
+    for e in entries.collect():
+        ts = _py_feed_date(e["published"]) or _py_feed_date(e["updated"])
+        want[(e["run_id"], e["feed"], e["entry_no"])] = None if ts is None else ts.strftime("%Y-%m-%dT%H:%M:%S+00:00")
+    got = {(r["run_id"], r["feed"], r["entry_no"]): r["published_at"] for r in extract.feed_dates(entries).collect()}
+    assert got == want and any(v is None for v in got.values()) and any(v for v in got.values())
