@@ -217,3 +217,23 @@ def test_feed_dates_equal_python(spark, scale):
         want[(e["run_id"], e["feed"], e["entry_no"])] = None if ts is None else ts.strftime("%Y-%m-%dT%H:%M:%S+00:00")
     got = {(r["run_id"], r["feed"], r["entry_no"]): r["published_at"] for r in extract.feed_dates(entries).collect()}
     assert got == want and any(v is None for v in got.values()) and any(v for v in got.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_clean_feed_text_equals_python(spark, scale):
+    import html
+
+    def clean(v):
+        v = re.sub(r"<[^>]+>", " ", v or "")
+        v = html.unescape(v)
+        return re.sub(r"[\s\x1c-\x1f]+", " ", v).strip(" ")
+
+    entries = extract.feed_entries(extract.requests(read_table(spark, data_dir(scale), "payloads")))
+    want = {}
+    for e in entries.collect():
+        title, summary = clean(e["title"]), clean(e["summary"])[:2000]
+        score = title if summary == "" else f"{title}. {summary}"
+        want[(e["run_id"], e["feed"], e["entry_no"])] = (
+            title, summary, score, f"{title} {summary}", title != "" and (e["link"] or "") != "")
+    got = {(r["run_id"], r["feed"], r["entry_no"]): tuple(r)[3:] for r in extract.clean_feed_text(entries).collect()}
+    assert got == want
