@@ -237,3 +237,50 @@ def test_clean_feed_text_equals_python(spark, scale):
             title, summary, score, f"{title} {summary}", title != "" and (e["link"] or "") != "")
     got = {(r["run_id"], r["feed"], r["entry_no"]): tuple(r)[3:] for r in extract.clean_feed_text(entries).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_failed_units_equal_python(spark, scale):
+    p = read_table(spark, data_dir(scale), "payloads")
+    latest = _latest(p.collect())
+    want = set()
+    for r in latest:
+        if r["source"] == "coingecko":
+            if r["status"] != 200:
+                want.add((r["run_id"], "coingecko", r["unit"], "status"))
+            else:
+                try:
+                    ok = isinstance(json.loads(r["body"]), list)
+                except (TypeError, ValueError):
+                    ok = False
+                if not ok:
+                    want.add((r["run_id"], "coingecko", r["unit"], "unparseable"))
+        elif r["source"] == "news":
+            if r["status"] != 200:
+                want.add((r["run_id"], "news", r["unit"], "status"))
+            elif r["body"] is None or _entries(r["body"]) is None:
+                want.add((r["run_id"], "news", r["unit"], "unparseable"))
+    pages = {}
+    for r in latest:
+        if r["source"] == "reddit" and r["page_no"] >= 1:
+            pages.setdefault((r["run_id"], r["unit"]), {})[r["page_no"]] = r
+    for (run, coin), by_page in pages.items():
+        for n in range(1, 4):
+            r = by_page.get(n)
+            if r is None:
+                want.add((run, "reddit", coin, "missing_page"))
+                break
+            if r["status"] != 200:
+                want.add((run, "reddit", coin, "status"))
+                break
+            try:
+                doc = json.loads(r["body"])
+            except (TypeError, ValueError):
+                doc = None
+            if not isinstance(doc, dict):
+                want.add((run, "reddit", coin, "unparseable"))
+                break
+            if not (doc.get("data") or {}).get("after"):
+                break
+    got = {tuple(r) for r in extract.failed_units(extract.requests(p)).collect()}
+    assert got == want and len(got) > 0
