@@ -284,3 +284,25 @@ def test_failed_units_equal_python(spark, scale):
                 break
     got = {tuple(r) for r in extract.failed_units(extract.requests(p)).collect()}
     assert got == want and len(got) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_post_records_format_equals_python(spark, scale):
+    import datetime as dt
+
+    d = data_dir(scale)
+    reqs = extract.requests(read_table(spark, d, "payloads"))
+    listed = extract.listing_posts(reqs).collect()
+    markets = {r["run_id"] for r in extract.top_coins_by_market_cap(reqs).collect()}
+    want = []
+    for r in listed:
+        if r["run_id"] not in markets:
+            continue
+        created = None if r["created_utc"] is None else dt.datetime.fromtimestamp(r["created_utc"], tz=dt.timezone.utc).isoformat()
+        want.append((r["post_id"], r["coin_id"], r["subreddit"], r["title"], (r["selftext"] or "")[:5000], r["author"],
+                     r["score"], r["upvote_ratio"], r["num_comments"], created, r["url"],
+                     "https://forum.example.net" + (r["permalink"] or ""), r["run_id"]))
+    cols = ["post_id", "coin_id", "subreddit", "title", "selftext", "author", "score", "upvote_ratio", "num_comments",
+            "created_utc", "url", "permalink", "_run_id"]
+    got = [tuple(r) for r in extract.post_records(reqs, read_table(spark, d, "lexicon")).select(*cols).collect()]
+    assert normalise(got) == normalise(want) and len(got) > 0
