@@ -306,3 +306,40 @@ def test_post_records_format_equals_python(spark, scale):
             "created_utc", "url", "permalink", "_run_id"]
     got = [tuple(r) for r in extract.post_records(reqs, read_table(spark, d, "lexicon")).select(*cols).collect()]
     assert normalise(got) == normalise(want) and len(got) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_article_records_equal_python(spark, scale):
+    import hashlib
+    import html
+
+    from test_sentiment_and_mentions import _matches
+
+    def clean(v):
+        v = re.sub(r"<[^>]+>", " ", v or "")
+        return re.sub(r"[\s\x1c-\x1f]+", " ", html.unescape(v)).strip(" ")
+
+    d = data_dir(scale)
+    p = read_table(spark, d, "payloads")
+    reqs = extract.requests(p)
+    universe = extract.coin_universe(reqs).collect()
+    runs = {r["run_id"] for r in extract.top_coins_by_market_cap(reqs).collect()}
+    want = []
+    for r in _latest(p.collect()):
+        if r["source"] != "news" or r["status"] != 200 or r["body"] is None or r["run_id"] not in runs:
+            continue
+        for title, link, summary, published, updated in _entries(r["body"]) or []:
+            t, s = clean(title), clean(summary)[:2000]
+            if t == "" or not link:
+                continue
+            ts = _py_feed_date(published) or _py_feed_date(updated)
+            pub = None if ts is None else ts.strftime("%Y-%m-%dT%H:%M:%S+00:00")
+            aid = hashlib.sha1(f"{link}|{t}".encode()).hexdigest()
+            tag = f"{t} {s}"
+            coins = {c["coin_id"] for c in universe if c["run_id"] == r["run_id"] and (
+                _matches(c["name"], tag, True)
+                or (len(c["symbol"].upper()) >= 3 and _matches(c["symbol"].upper(), tag, False)))} or {None}
+            want += [(aid, r["unit"], t, s, link, pub, c, r["run_id"]) for c in coins]
+    cols = ["article_id", "feed", "title", "summary", "link", "published_at", "coin_id", "_run_id"]
+    got = [tuple(x) for x in extract.article_records(reqs, read_table(spark, d, "lexicon")).select(*cols).collect()]
+    assert normalise(got) == normalise(want) and len(got) > 0
