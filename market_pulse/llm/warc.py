@@ -17,6 +17,9 @@ from market_pulse.llm.storage import staged
 FRAME_BYTES = 1 << 18
 BUNDLE_BYTES = 1 << 27
 
+#: Uncompressed bytes that one task reads back.
+READ_BYTES = 1 << 25
+
 #: The seekable format: a skippable frame at the end lists the compressed and uncompressed size of every frame.
 _SKIPPABLE_MAGIC, _SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 _HEADER, _ENTRY, _FOOTER = struct.Struct("<II"), struct.Struct("<II"), struct.Struct("<IBI")
@@ -173,7 +176,8 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
                         yield _summaries(parse_records(_read_frame(file, int(start), int(length))))
 
     listed = index.select("bundle").distinct().mapInPandas(frames, "bundle string, start long, length long")
-    return listed.repartition("bundle", "start").mapInPandas(records, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES
+    return listed.repartition(tasks, "bundle", "start").mapInPandas(records, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def _summaries(records: Iterable[tuple[dict[str, str], bytes]]) -> pd.DataFrame:
