@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from market_pulse.llm import exact_duplicates, near_duplicates, packing, token_counts, warc
+from market_pulse.llm import exact_duplicates, mixing, near_duplicates, neighbours, packing, quality, repeated_lines, token_counts, warc
 from market_pulse.session import scratch_dir
 from market_pulse.sources.tables import read_table
 
@@ -47,3 +48,23 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document in sequences of at most 1,024 tokens."""
     return packing.packed_sequences(read_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document has."""
+    return repeated_lines.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are sampled for a mix with more even shares of sources, languages and topics."""
+    return mixing.mix_documents(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, learnt from the labelled ones."""
+    return quality.score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
