@@ -32,7 +32,10 @@ class PrefixCounter:
         self._pieces = {model.id_to_piece(i).replace("▁", " ") for i in range(model.get_piece_size()) if not special(i)}
         if any(re.search("[^ ] |\n", piece) for piece in self._pieces):
             raise ValueError("the vocabulary has pieces that span the end of a word")
-        self._longest = max(map(len, self._pieces))
+        self._lengths: dict[str, tuple[int, ...]] = {}  # of the pieces that end with the same three characters, longest first
+        for length in sorted({len(piece) for piece in self._pieces if len(piece) > 2}):
+            for tail in {piece[-3:] for piece in self._pieces if len(piece) == length}:
+                self._lengths[tail] = (length, *self._lengths.get(tail, (2, 1)))
         self._words: dict[str, tuple[bytes, int]] = {}
         self._pairs: dict[tuple[str, str], bool] = {}
 
@@ -43,12 +46,13 @@ class PrefixCounter:
         return found == [piece.replace(" ", "▁") for piece in (left, right) if piece]
 
     def _word(self, word: str) -> tuple[bytes, int]:
-        pieces, pairs, longest = self._pieces, self._pairs, self._longest
+        pieces, pairs, lengths = self._pieces, self._pairs, self._lengths
         counts, last = [0], [""]
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - longest), end):
+            for length in lengths.get(word[max(0, end - 3) : end], (2, 1)):
+                start = end - length
                 piece = word[start:end]
-                if piece not in pieces and start + 1 < end:
+                if start < 0 or length > 1 and piece not in pieces:
                     continue
                 pair = last[start], piece
                 apart = pairs.get(pair)
