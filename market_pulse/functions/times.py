@@ -79,12 +79,18 @@ def to_iso_utc_seconds(ts: Column) -> Column:
     return F.date_format(ts, ISO_UTC_SECONDS)
 
 
+#: Epoch seconds of the first second of year 1 and the last of year 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def epoch_to_iso(seconds: Column) -> Column:
     """Epoch seconds to UTC ISO text; '.ffffff' only for a non-zero fraction.
 
     Microseconds are the fraction rounded half to even, the integral part
-    kept apart so that large epochs lose no precision. Null stays null.
+    kept apart so that large epochs lose no precision. Null stays null, and
+    times outside the years 1 to 9999 give null.
     """
+    seconds = F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
     whole = F.floor(seconds)
     micros = F.bround((seconds - whole) * F.lit(1_000_000.0)).cast("long")
     carry = micros >= 1_000_000

@@ -118,14 +118,17 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     raw = F.from_json(F.col("line"), "MAP<STRING,STRING>")
     for source in schemas.SOURCES:
         fields = schemas.landed_fields(source)
-        typed = F.from_json(F.col("line"), schemas.ddl(fields), STRICT_JSON_OPTIONS)
+        typed = F.col("_typed")
         wrong = [
             F.when(F.element_at(F.col("_raw"), F.lit(name)).isNotNull() & typed[name].isNull(), F.lit(name))
             for name, typ in fields if typ != "STRING"
         ]
         df = lines.filter(F.col("source") == source).select(
             "source", "file_path", "line_no", "line", is_json_object(F.col("line")).alias("_ok"),
-        ).withColumn("_raw", F.when(F.col("_ok"), raw))
+        ).withColumns({
+            "_raw": F.when(F.col("_ok"), raw),
+            "_typed": F.when(F.col("_ok"), F.from_json(F.col("line"), schemas.ddl(fields), STRICT_JSON_OPTIONS)),
+        })
         bad_fields = F.filter(F.array(*wrong), lambda x: x.isNotNull()) if wrong else F.array().cast("array<string>")
         problems = F.when(~F.col("_ok"), F.array(F.struct(F.lit("not_json").alias("problem"), F.lit(None).cast("string").alias("field")))) \
             .otherwise(F.transform(bad_fields, lambda f: F.struct(F.lit("wrong_type").alias("problem"), f.alias("field"))))

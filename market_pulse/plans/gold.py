@@ -29,14 +29,16 @@ NEWEST_POSTS = 300
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Mean of non-null values, computed exactly in decimal, as a double.
+    """Mean of non-null values, computed in decimal, as a double.
 
     A floating-point sum depends on the order rows arrive in, which changes
     with partitioning; a decimal sum does not, so results (and their
-    rounding) are the same on any cluster layout.
+    rounding) are the same on any cluster layout. Groups with a value that
+    the decimal cannot hold have the floating-point mean.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.avg(col.cast("decimal(20,10)")).cast("double")
+    exact = F.avg(col.try_cast("decimal(28,18)")).cast("double")
+    return F.when(F.max(F.abs(col)) < 1e9, exact).otherwise(F.avg(col))
 
 
 def coin_dimension(snapshots: DataFrame) -> DataFrame:

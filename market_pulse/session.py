@@ -22,13 +22,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage that every executor can
-    reach. Only when the session leaves it unset (a local session, as in tests)
-    is a fresh local folder created and registered.
+    reach. Only a local session may leave it unset, as in tests: a fresh local
+    folder is then created and registered. On a cluster that is an error, as
+    every machine would write to a disk of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="market-pulse-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     try:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)

@@ -31,10 +31,9 @@ def typed_records(lines: DataFrame, source: str) -> DataFrame:
     gives a row whose data fields are all null. Other input columns are kept.
     """
     fields = schemas.landed_fields(source)
-    parsed = F.from_json(F.col("line"), schemas.ddl(fields), STRICT_JSON_OPTIONS)
-    ok = is_json_object(F.col("line"))
-    data = [F.when(ok, parsed[name]).cast(typ.lower()).alias(name) for name, typ in fields]
-    return lines.select("*", *data)
+    parsed = F.when(is_json_object(F.col("line")), F.from_json(F.col("line"), schemas.ddl(fields), STRICT_JSON_OPTIONS))
+    record = lines.withColumn("_record", parsed)  # a column of its own, so that each line is parsed once
+    return record.select(*lines.columns, *[F.col("_record")[name].cast(typ.lower()).alias(name) for name, typ in fields])
 
 
 def with_lineage(records: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:

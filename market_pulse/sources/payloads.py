@@ -30,12 +30,10 @@ POST_FIELDS = [
 ]
 
 
-def _variant_struct(fields: list[tuple[str, str]]) -> str:
-    return "STRUCT<" + ", ".join(f"`{n}`: VARIANT" for n, _ in fields) + ">"
-
-
 def _typed(e: Column, fields: list[tuple[str, str]]) -> Column:
-    return F.struct(*[typed_value(e[n], t).alias(n) for n, t in fields])
+    """The fields of a VARIANT object; all are null where it is no object."""
+    return F.struct(*[typed_value(F.try_variant_get(e, f"$.{n}", "variant"), t).alias(n) for n, t in fields])
+
 
 RSS_DDL = (
     "channel STRUCT<item: ARRAY<STRUCT<title: STRING, link: STRING, description: STRING, "
@@ -47,9 +45,7 @@ ATOM_DDL = (
 )
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-LISTING_DDL = (
-    "data STRUCT<after: VARIANT, children: ARRAY<STRUCT<data: " + _variant_struct(POST_FIELDS) + ">>>"
-)
+LISTING_DDL = "data STRUCT<after: VARIANT, children: ARRAY<VARIANT>>"
 
 # The first element of an XML document, after the prolog, comments and DOCTYPE.
 _ROOT_PATTERN = r"^\x{FEFF}?\s*(?:<\?[\s\S]*?\?>\s*|<!--[\s\S]*?-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.:-]*)"
@@ -70,15 +66,16 @@ def latest_requests(payloads: DataFrame) -> DataFrame:
 def market_objects(requests: DataFrame) -> DataFrame:
     """Objects of usable market responses: status 200 and a JSON array body.
 
-    One row per array element: ``run_id``, ``pos`` (0-based in the body)
-    and the market fields; missing fields and mistyped numbers are null.
+    One row per array element that is an object: ``run_id``, ``pos`` (0-based
+    in the body) and the market fields; missing fields and mistyped numbers
+    are null. Other elements are passed over.
     """
     usable = requests.filter(
         (F.col("source") == "coingecko") & (F.col("status") == 200) & is_json_array(F.col("body"))
     )
-    arr = F.from_json(F.col("body"), f"ARRAY<{_variant_struct(MARKET_FIELDS)}>", STRICT_JSON_OPTIONS)
-    objs = F.transform(arr, lambda e: _typed(e, MARKET_FIELDS))
-    return usable.select("run_id", F.posexplode(objs).alias("pos", "o")).select("run_id", "pos", "o.*")
+    elements = usable.select("run_id", F.posexplode(F.from_json("body", "ARRAY<VARIANT>", STRICT_JSON_OPTIONS)).alias("pos", "e"))
+    objects = elements.filter(F.schema_of_variant("e").startswith("OBJECT"))
+    return objects.select("run_id", "pos", _typed(F.col("e"), MARKET_FIELDS).alias("o")).select("run_id", "pos", "o.*")
 
 
 def runs_with_markets(requests: DataFrame) -> DataFrame:
@@ -179,10 +176,11 @@ def listing_pages(requests: DataFrame) -> DataFrame:
     reddit = requests.filter(F.col("source") == "reddit")
     parsed = F.from_json(F.col("body"), LISTING_DDL, STRICT_JSON_OPTIONS)
     is_obj = is_json_object(F.col("body"))
-    children = F.transform(parsed["data"]["children"], lambda c: F.struct(_typed(c["data"], POST_FIELDS).alias("data")))
+    children = F.transform(parsed["data"]["children"], lambda c: F.struct(_typed(F.try_variant_get(c, "$.data", "variant"), POST_FIELDS).alias("data")))
+    after = parsed["data"]["after"]
     return reddit.select(
         "run_id", F.col("unit").alias("coin_id"), "page_no", "status",
         is_obj.alias("is_object"),
-        F.when(is_obj, typed_value(parsed["data"]["after"], "STRING")).alias("after"),
+        F.when(is_obj & ~F.is_variant_null(after), F.coalesce(F.try_variant_get(after, "$", "string"), F.to_json(after))).alias("after"),
         F.when(is_obj, children).alias("children"),
     )

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from market_pulse import jobs
-from market_pulse.operators.sentiment import score_by_join, score_texts
+from market_pulse.operators.sentiment import score_texts
 from market_pulse.plans import extract
 from market_pulse.sources.tables import read_table
 
 LEX = [("good", 1.9), ("great", 3.1), ("bad", -2.5), ("crash", -3.0), (":)", 2.0), ("🚀", 1.0)]
 
 
-def scores(spark, texts, by_join=False):
+def scores(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     lex = spark.createDataFrame(LEX, "token string, valence double")
-    out = score_by_join(df, "t", lex) if by_join else score_texts(df, "t", lex)
+    out = score_texts(df, "t", lex)
     return [r["sentiment_compound"] for r in out.orderBy("i").collect()]
 
 
@@ -35,12 +35,6 @@ def test_rules(spark):
     assert all(v == round(v, 4) for v in s if v is not None)
 
 
-def test_join_path_equals_map_path(spark):
-    assert scores(spark, TEXTS) == scores(spark, TEXTS, by_join=True)
-
-
-
-
 def _matches(term, text, fold):
     if not term:
         return False
@@ -126,11 +120,18 @@ def test_lexicon_coverage_equals_python(spark):
     assert normalise(got) == normalise(want)
 
 
-def test_lexicon_hits_join_path_equals_map_path(spark):
+def test_lexicon_hits(spark):
     from market_pulse.operators.sentiment import lexicon_hits
 
     df = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "i int, t string")
     lex = spark.createDataFrame(LEX, "token string, valence double")
-    inline = [tuple(r) for r in lexicon_hits(df, "t", lex).orderBy("i").collect()]
-    joined = [tuple(r) for r in lexicon_hits(df, "t", lex, max_lexicon=2).orderBy("i").collect()]
+    joined = [tuple(r) for r in lexicon_hits(df, "t", lex).orderBy("i").collect()]
     assert inline == joined and inline[3][2:] == (1, 1)
+
+
+def test_terms_without_word_characters_match_literally(spark):
+    from market_pulse.operators.mentions import find_mentions
+
+    texts = spark.createDataFrame([(1, "a$$$b"), (2, "plain"), (3, "a$ $b")], "i int, t string")
+    terms = spark.createDataFrame([("rich", "$$$", False)], "coin_id string, term string, case_sensitive boolean")
+    assert [tuple(r) for r in find_mentions(texts, ["i"], "t", terms).collect()] == [(1, "rich")]

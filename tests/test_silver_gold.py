@@ -154,3 +154,11 @@ def test_build_reports_all_checks_or_stops_at_failing_layer(spark, tmp_root):
         checks.build_all(spark, ls, b, f"{tmp_root}/b", stop_on_failure=True)
     assert "silver_snapshots.not_null:last_updated_at" in str(err.value)
     assert os.path.isdir(f"{tmp_root}/b/silver_snapshots") and not os.path.exists(f"{tmp_root}/b/coin_daily")
+
+
+def test_mean_of_any_double(spark):
+    from market_pulse.plans.gold import exact_mean
+
+    rows = [("small", 0.1), ("small", 0.2), ("small", None), ("large", 1e12), ("large", 0.0), ("none", None)]
+    means = spark.createDataFrame(rows, "k string, x double").groupBy("k").agg(exact_mean("x").alias("m"))
+    assert {r["k"]: r["m"] for r in means.collect()} == {"small": 0.15, "large": 5e11, "none": None}
