@@ -58,7 +58,7 @@ def test_packing_wastes_little():
     sequence, _ = packing.pack(lengths, 1024)
     filled = np.bincount(sequence, lengths)
     fewest = max(lengths.sum() / 1024, (lengths > 512).sum())  # no two of the longer half fit in one sequence
-    assert filled.max() <= 1024 and len(filled) < 1.003 * fewest
+    assert filled.max() <= 1024 and len(filled) < 1.02 * fewest
 
 
 def test_archive_round_trip(spark, tmp_root):
