@@ -13,6 +13,10 @@ from market_pulse.llm.storage import staged
 
 #: Curves through random projections of so many dimensions, with so many bits for each.
 DIMENSIONS, BITS = 8, 7
+#: Vectors that one task holds at a time, and the fewest blocks that the vectors are dealt into.
+BLOCK_ROWS, LEAST_BLOCKS = 100_000, 24
+#: Vectors whose places set where the windows of each curve begin.
+SAMPLE_ROWS = 10_000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -52,7 +56,7 @@ def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
-    rows = np.stack([np.frombuffer(v, np.float64) for v in vectors])
+    rows = np.stack([np.asarray(v, np.float64) for v in vectors])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -69,20 +73,26 @@ def nearest_neighbours(embeddings: DataFrame, asked: Column, k: int = 5, curves:
     empty, zero, or hold null or non-finite components, take no part; vectors of different lengths are not compared.
     With fewer than ``k`` others all are returned. Rows that repeat a ``vec_id`` should not occur.
 
-    Equal vectors are searched once. Every other vector is placed along ``curves`` Hilbert curves through random
-    projections; Spark range-partitions and sorts them, and each query is compared with its own and both neighbouring
-    windows, each of which holds the share ``window`` of all vectors. The best of all curves are merged. A task holds
-    three windows, so larger tables should take more curves and smaller windows.
+    Equal vectors are searched once. Every other vector has a place along ``curves`` Hilbert curves through random
+    projections. Each curve is cut into windows that hold the share ``window`` of all vectors, and a query is compared
+    with its own and both neighbouring windows of every curve; the best of all curves are merged.
+
+    The vectors are dealt once into blocks of bounded size, each of which holds its part of every window, and the
+    queries visit all blocks. So the vectors are not copied for each curve, and no task holds more than a block.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"), asked.alias("asked"))
     rows = rows.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
     vectors = staged(rows.groupBy("embedding").agg(F.min("vec_id").alias("group_id"), F.max("asked").alias("asked")), "vectors")
     members = staged(rows.join(vectors.select("embedding", "group_id"), "embedding").select("group_id", "vec_id", "asked"), "members")
 
-    size = max(16, int(vectors.count() * window))
-    place = "curve int, key long, width int, group_id long, asked boolean, vector binary"
-    ordered = vectors.mapInPandas(_along_curves(curves), place).repartitionByRange("width", "curve", "key", "group_id").sortWithinPartitions("width", "curve", "key", "group_id")
-    found = ordered.mapInPandas(_near_in_windows(k, size), "query_group long, group_id long, score double").distinct()
+    count = max(1, vectors.count())
+    edges = _window_edges(vectors, count, curves, max(window, 8 * (k + 1) / count))
+    blocks = max(LEAST_BLOCKS, -(-count // BLOCK_ROWS))
+    row = [F.size("embedding").alias("width"), "group_id", "embedding"]
+    stored = vectors.select(F.pmod(F.xxhash64("group_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("visits"), *row)
+    visiting = vectors.where("asked").select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("visits"), *row)
+    dealt = stored.union(visiting).repartition("block").sortWithinPartitions("block", "width", "visits")
+    found = dealt.mapInPandas(_near_in_blocks(k, edges), "query_group long, group_id long, score double")
     nearest = Window.partitionBy("query_group").orderBy(F.desc("score"), "group_id")
     found = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1).drop("place")
 
@@ -94,59 +104,74 @@ def nearest_neighbours(embeddings: DataFrame, asked: Column, k: int = 5, curves:
     return answers.select("query_id", F.row_number().over(best).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _along_curves(curves: int):
-    def along(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            widths = batch["embedding"].map(len)
-            for width, part in batch.groupby(widths):
-                packed = part["embedding"].map(lambda v: np.asarray(v, np.float64).tobytes())
-                units = _unit(packed)
-                for curve in range(curves):
-                    yield pd.DataFrame({"curve": curve, "key": curve_keys(units, curve), "width": width, "group_id": part["group_id"].to_numpy(),
-                                        "asked": part["asked"].to_numpy(), "vector": packed.to_numpy()})
-
-    return along
-
-
-def _near_in_windows(k: int, size: int):
+def _window_edges(vectors: DataFrame, count: int, curves: int, share: float) -> dict[int, list[np.ndarray]]:
+    """For each length of vectors, the keys at which the windows of every curve begin, from a sample of bounded size."""
+    draw = F.pmod(F.xxhash64("group_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
+    sample = vectors.where(draw < SAMPLE_ROWS / count).select("embedding").toArrow().to_pandas()["embedding"]
+    cuts = np.arange(share, 1, share)
+    edges = {}
+    for width, part in sample.groupby(sample.map(len)):
+        units = _unit(part)
+        edges[width] = [np.unique(np.quantile(curve_keys(units, curve), cuts)) for curve in range(curves)]
+    edges[0] = [np.empty(0)]  # vectors of a length too rare for the sample share one window
+    return edges
+
+
+class _Block:
+    """The vectors of one block, in the order of their windows along every curve."""
+
+    def __init__(self, parts: list[pd.DataFrame], edges: list[np.ndarray]):
+        self.ids = np.concatenate([part["group_id"] for part in parts])
+        self.units = np.concatenate([_unit(part["embedding"]) for part in parts])
+        self.edges, self.curves = edges, []
+        for windows in self._windows(self.units):
+            order = np.argsort(windows, kind="stable").astype(np.int32)
+            self.curves.append((order, windows[order]))
+
+    def _windows(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        for curve, edges in enumerate(self.edges):
+            yield np.searchsorted(edges, curve_keys(units, curve), "right").astype(np.int32)
+
+    def nearest(self, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+        units, pairs, scores = _unit(queries["embedding"]), [], []
+        for (order, windows), own in zip(self.curves, self._windows(units)):
+            by_window = np.argsort(own, kind="stable")
+            wanted, begins = np.unique(own[by_window], return_index=True)
+            lows, highs = np.searchsorted(windows, wanted - 1, "left"), np.searchsorted(windows, wanted + 1, "right")
+            for asking, low, high in zip(np.split(by_window, begins[1:]), lows, highs):
+                if low == high:
+                    continue
+                near = order[low:high]
+                products = units[asking] @ self.units[near].T
+                if len(near) > k + 2:
+                    top = np.argpartition(-products, k + 1, axis=1)[:, : k + 2]
+                    products, near = np.take_along_axis(products, top, axis=1), near[top]
+                pairs.append((asking[:, None] * len(self.ids) + near).ravel())
+                scores.append(products.ravel())
+        if not pairs:
+            return pd.DataFrame({"query_group": np.empty(0, np.int64), "group_id": np.empty(0, np.int64), "score": np.empty(0)})
+        pairs, first = np.unique(np.concatenate(pairs), return_index=True)
+        query, other = np.divmod(pairs, len(self.ids))
+        best = np.lexsort((-np.concatenate(scores)[first], query))
+        query, other = query[best], other[best]
+        kept = np.arange(len(query)) - np.searchsorted(query, query) < k + 2
+        query, other = query[kept], other[kept]
+        exact = (units[query] * self.units[other]).sum(axis=1)  # sums in one order, so that a pair scores alike everywhere
+        return pd.DataFrame({"query_group": queries["group_id"].to_numpy()[query], "group_id": self.ids[other], "score": exact})
+
+
+def _near_in_blocks(k: int, edges: dict[int, list[np.ndarray]]):
+    """Reads each block's vectors and then the queries that visit it, a batch at a time."""
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = here = None
-        for after in _windows(batches, size):
-            if here is not None:
-                yield _nearest(here, [before, here, after], k)
-            before, here = here, after
-        if here is not None:
-            yield _nearest(here, [before, here], k)
+        place, parts, block = None, [], None
+        for batch in batches:
+            for (number, width, visits), part in batch.groupby(["block", "width", "visits"]):
+                if place != (number, width):
+                    place, parts, block = (number, width), [], None
+                if not visits:
+                    parts.append(part)
+                elif parts:
+                    block = block or _Block(parts, edges.get(width, edges[0]))
+                    yield block.nearest(part, k)
 
     return near
-
-
-def _windows(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple]:
-    """The sorted rows in windows of ``size``, none of which spans two curves."""
-    waiting = pd.DataFrame()
-    for batch in batches:
-        waiting = pd.concat([waiting, batch], ignore_index=True) if len(waiting) else batch
-        while len(waiting) > size:
-            same = (waiting["curve"].to_numpy() == waiting["curve"][0]) & (waiting["width"].to_numpy() == waiting["width"][0])
-            end = min(size, int(same.sum()))
-            yield _opened(waiting[:end])
-            waiting = waiting[end:].reset_index(drop=True)
-    for _, rest in waiting.groupby(["width", "curve"]) if len(waiting) else ():
-        yield _opened(rest)
-
-
-def _opened(rows: pd.DataFrame) -> tuple:
-    return (rows["width"].iloc[0], rows["curve"].iloc[0]), rows["group_id"].to_numpy(), rows["asked"].to_numpy(bool), _unit(rows["vector"])
-
-
-def _nearest(here: tuple, windows: list[tuple | None], k: int) -> pd.DataFrame:
-    curve, ids, asked, vectors = here
-    windows = [w for w in windows if w is not None and w[0] == curve]
-    others, candidates = np.concatenate([w[1] for w in windows]), np.concatenate([w[3] for w in windows])
-    queries = vectors[asked]
-    if not len(queries):
-        return pd.DataFrame({"query_group": [], "group_id": [], "score": []}).astype({"query_group": "int64", "group_id": "int64"})
-    scores = queries @ candidates.T
-    top = np.argpartition(-scores, min(k, len(others) - 1), axis=1)[:, : k + 1]
-    exact = (queries[:, None, :] * candidates[top]).sum(axis=2)  # sums in one order, so that a pair scores alike on every curve
-    return pd.DataFrame({"query_group": np.repeat(ids[asked], top.shape[1]), "group_id": others[top].ravel(), "score": exact.ravel()})
