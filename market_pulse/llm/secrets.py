@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from market_pulse.llm.storage import staged
 
 #: A candidate has 16 or more letters, digits and marks of encoded values, and a digit among them.
-CANDIDATE = r"(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{16,}={0,2}"
-#: A candidate with up to three words before it, none of which can hold a candidate, and the marks that join it to them.
-IN_CONTEXT = r"(?<![A-Za-z0-9_+/\-])(?:[^\s0-9]{1,40}\s+){0,3}[^\s0-9]{0,40}?(?<![A-Za-z0-9_+/\-])" + CANDIDATE
+CANDIDATE = r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*+[0-9])[A-Za-z0-9_+/\-]{16,}+={0,2}"
+#: Up to three words and the start of a fourth before a candidate, within so many characters.
+CONTEXT, CONTEXT_CHARS = r"(?:\S+\s+){0,3}\S*$", 160
 
 NUMBERS = ["length", "transitions", "digits", "dictionary_share", "slashes", "in_address"]
 
@@ -27,9 +27,11 @@ def corpus_dictionary(texts: DataFrame, least_texts: int = 20) -> DataFrame:
 
 def candidates(documents: DataFrame) -> DataFrame:
     """Every candidate of every text: ``doc_id``, ``position`` (its number in the text), ``context`` and ``candidate``."""
-    found = F.posexplode(F.regexp_extract_all("text", F.lit(IN_CONTEXT), F.lit(0))).alias("position", "found")
-    value = F.regexp_extract("found", f"{CANDIDATE}$", 0)
-    return documents.select("doc_id", found).select("doc_id", "position", value.alias("candidate"), F.expr("substring(found, 1, length(found) - length(regexp_extract(found, '{}$', 0)))".format(CANDIDATE.replace("\\", "\\\\"))).alias("context"))
+    values = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+    before = F.transform(F.split("text", CANDIDATE, -1), lambda part: F.right(part, F.lit(CONTEXT_CHARS)))
+    found = documents.select("doc_id", "text").where(F.col("text").rlike(CANDIDATE)).select("doc_id", values.alias("candidate"), before.alias("context"))
+    found = found.select("doc_id", F.posexplode(F.arrays_zip("candidate", "context")).alias("position", "found")).where("found.candidate is not null")
+    return found.select("doc_id", "position", "found.candidate", F.regexp_extract("found.context", CONTEXT, 0).alias("context"))
 
 
 def describe(found: DataFrame, dictionary: DataFrame) -> DataFrame:
