@@ -19,7 +19,7 @@ from market_pulse import schemas
 from market_pulse.functions.text import clean_text
 from market_pulse.operators import quality
 from market_pulse.plans import bronze as bronze_plan
-from market_pulse.plans import checks, extract, gold, incremental, silver
+from market_pulse.plans import checks, extract, freshness, gold, incremental, silver
 from market_pulse.session import materialize, scratch_dir, use_utc
 from market_pulse.sources import landing
 from market_pulse.sources.tables import read_table
@@ -412,3 +412,20 @@ def feed_latency(spark: SparkSession, d: str) -> DataFrame:
 def lexicon_coverage(spark: SparkSession, d: str) -> DataFrame:
     """Per source and landing day, the share of landed text the sentiment lexicon reaches."""
     return gold.lexicon_coverage(_t(spark, d, "news_articles"), _t(spark, d, "forum_posts"), _t(spark, d, "lexicon"))
+
+
+def news_price_reaction(spark: SparkSession, d: str) -> DataFrame:
+    """Per tagged article, how its coin's price moved in the next 24 hours."""
+    return gold.news_price_reaction(silver.articles(_t(spark, d, "news_articles")), silver.snapshots(_t(spark, d, "coin_markets")))
+
+
+def market_overview(spark: SparkSession, d: str) -> DataFrame:
+    """Per day, the whole market's value, breadth, news and forum activity."""
+    return gold.market_overview(*_silver(spark, d))
+
+
+def source_freshness(spark: SparkSession, d: str) -> DataFrame:
+    """How fresh each landed table, feed and coin is; stale ones are logged as warnings."""
+    report = materialize(freshness.source_freshness({name: _t(spark, d, name) for name in freshness.UNITS}))
+    freshness.alert_stale(report)
+    return report

@@ -416,3 +416,70 @@ def lexicon_coverage(news_articles: DataFrame, forum_posts: DataFrame, lexicon:
         "table_name", "landing_date", "texts", "covered_texts", "tokens", "scored_tokens",
         F.when(F.col("tokens") > 0, F.col("scored_tokens") / F.col("tokens")).alias("token_share"),
     )
+
+
+def _priced_nearest(snapshots: DataFrame, times: DataFrame, earlier: bool) -> DataFrame:
+    """For each (``coin_id``, ``at``) the coin's latest snapshot up to then, or its earliest from then on.
+
+    Works within each coin's days and carries one snapshot per day across
+    them, so a coin with very many rows is spread over its days.
+    """
+    snap = F.struct(F.col("last_updated_at").alias("at"), F.col("price_usd").alias("price"))
+    points = snapshots.select("coin_id", F.col("last_updated_at").alias("at"), snap.alias("snap"), F.lit(False).alias("wanted")).unionByName(
+        times.select("coin_id", "at", F.lit(None).alias("snap"), F.lit(True).alias("wanted"))
+    ).withColumn("day", F.to_date("at"))
+
+    def towards(c: str) -> Column:
+        return F.col(c).asc() if earlier else F.col(c).desc()
+
+    same_day = Window.partitionBy("coin_id", "day").orderBy(towards("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    other_days = Window.partitionBy("coin_id").orderBy(towards("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = points.groupBy("coin_id", "day").agg((F.max if earlier else F.min)("snap").alias("edge"))
+    days = days.select("coin_id", "day", F.last("edge", ignorenulls=True).over(other_days).alias("carried"))
+    found = points.withColumn("near", F.last("snap", ignorenulls=True).over(same_day)).filter("wanted").join(days, ["coin_id", "day"])
+    return found.select("coin_id", "at", F.coalesce("near", "carried").alias("near"))
+
+
+def news_price_reaction(articles: DataFrame, snapshots: DataFrame, hours: int = 24) -> DataFrame:
+    """Each tagged article beside its coin's price at the time and ``hours`` later.
+
+    The price before is that of the latest snapshot up to the article, the
+    price after that of the earliest snapshot from ``hours`` later on, however
+    far away they lie; ``before_at`` and ``after_at`` tell. Prices outside
+    0 to 10,000,000 do not count. Without an event time or a snapshot the
+    columns are null.
+    """
+    priced = snapshots.filter("coin_id is not null and last_updated_at is not null and price_usd > 0 and price_usd <= 10000000")
+    news = articles.filter("coin_id is not null").select(
+        "article_id", "coin_id", "event_at", "sentiment_compound", (F.col("event_at") + F.make_dt_interval(hours=F.lit(hours))).alias("later"))
+    for name, time, earlier in (("before", "event_at", True), ("after", "later", False)):
+        times = news.filter(F.col(time).isNotNull()).select("coin_id", F.col(time).alias("at")).distinct()
+        near = _priced_nearest(priced, times, earlier).select("coin_id", F.col("at").alias(time), F.col("near").alias(name))
+        news = news.join(near, ["coin_id", time], "left")
+    return news.select(
+        "article_id", "coin_id", "event_at", "sentiment_compound",
+        F.col("before.price").alias("price_before"), F.col("before.at").alias("before_at"),
+        F.col("after.price").alias("price_after"), F.col("after.at").alias("after_at"),
+        (F.col("after.price") / F.col("before.price") - 1).alias("price_change"),
+    )
+
+
+def market_overview(snapshots: DataFrame, articles: DataFrame, posts: DataFrame) -> DataFrame:
+    """One row per day: the whole market's value and breadth, its news and its forum posts.
+
+    Articles count once per day however many coins they mention, and so do
+    posts that were found for several coins.
+    """
+    change = F.col("price_change_pct_1d")
+    market = coin_daily(snapshots, articles, posts).groupBy("market_date").agg(
+        F.count("close_price_usd").alias("coins_priced"), F.sum("market_cap_usd").alias("market_cap_usd"),
+        F.sum("volume_24h_usd").alias("volume_24h_usd"),
+        F.count_if(change > 0).alias("coins_up"), F.count_if(change < 0).alias("coins_down"),
+    )
+    news = distinct_feed_articles(articles).groupBy(F.col("news_date").alias("market_date")).agg(
+        F.count(F.lit(1)).alias("news_articles"), exact_mean("sentiment_compound").alias("news_sentiment_avg"))
+    forum = posts.groupBy(F.to_date("created_at").alias("market_date")).agg(F.count_distinct("post_id").alias("reddit_posts"))
+    days = market.join(news, "market_date", "full").join(forum, "market_date", "left").filter("market_date is not null")
+    return days.fillna(0, ["coins_priced", "coins_up", "coins_down", "news_articles", "reddit_posts"]).select(
+        "market_date", "coins_priced", "market_cap_usd", "volume_24h_usd", "coins_up", "coins_down",
+        "news_articles", "news_sentiment_avg", "reddit_posts")
