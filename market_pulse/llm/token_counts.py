@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEPT_WORDS = 400_000
-_KEPT_PAIRS = 1_000_000
+#: Characters of known words and number of known pairs that a worker process keeps.
+_KEPT_CHARS, _KEPT_PAIRS = 4_000_000, 1_000_000
+
+#: Characters of the texts whose words are worked out together.
+_TOGETHER_CHARS = 4_000_000
 
 
 class PrefixCounter:
@@ -21,7 +24,8 @@ class PrefixCounter:
 
     The tokens of a prefix are those of a shorter prefix and one more piece. That piece is the one which the vocabulary
     leaves as it is after the shorter prefix's own last piece, so the count of a prefix follows from an earlier count
-    in one step. No piece spans the end of a word, so each distinct word is worked out once and kept.
+    in one step. No piece spans the end of a word, so each distinct word is worked out once and kept. New words are
+    taken in alphabetical order, and each goes on from the prefix that it shares with the word before.
     """
 
     def __init__(self, model_file: str):
@@ -36,7 +40,8 @@ class PrefixCounter:
         for length in sorted({len(piece) for piece in self._pieces if len(piece) > 2}):
             for tail in {piece[-3:] for piece in self._pieces if len(piece) == length}:
                 self._lengths[tail] = (length, *self._lengths.get(tail, (2, 1)))
-        self._words: dict[str, tuple[bytes, int]] = {}
+        self._words: dict[str, bytes] = {}
+        self._kept_chars = 0
         self._pairs: dict[tuple[str, str], bool] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -45,45 +50,61 @@ class PrefixCounter:
         found = self._model.encode("\n" + left + right, out_type=str)[2:]
         return found == [piece.replace(" ", "▁") for piece in (left, right) if piece]
 
-    def _word(self, word: str) -> tuple[bytes, int]:
+    def _learn(self, words: set[str]) -> None:
         pieces, pairs, lengths = self._pieces, self._pairs, self._lengths
-        counts, last = [0], [""]
-        for end in range(1, len(word) + 1):
-            for length in lengths.get(word[max(0, end - 3) : end], (2, 1)):
-                start = end - length
-                piece = word[start:end]
-                if start < 0 or length > 1 and piece not in pieces:
-                    continue
-                pair = last[start], piece
-                apart = pairs.get(pair)
-                if apart is None:
-                    if len(pairs) >= _KEPT_PAIRS:
-                        pairs.clear()
-                    apart = pairs[pair] = self._stay_apart(*pair)
-                if apart:
-                    counts.append(counts[start] + (1 if piece in pieces else len(piece.encode("utf-8", "replace"))))
-                    last.append(piece)
-                    break
-        return bytes((after - before) & 255 for before, after in pairwise(counts)), counts[-1]
-
-    def steps(self, text: str) -> tuple[bytes, int]:
-        """How the count changes with each character, one signed byte each, and the count of the whole text."""
-        if not text:
-            return b"", 0
-        words, parts, total = self._words, [], 0
-        for word in re.findall(r" *[^ \n]+|\n| +", " " + text.replace("▁", " ")):
-            known = words.get(word)
-            if known is None:
-                if len(words) >= _KEPT_WORDS:
-                    words.clear()
-                known = self._word(word)
-                if len(word) < 64:
-                    words[word] = known
-            parts.append(known[0])
-            total += known[1]
-        steps = b"".join(parts)
-        first = np.frombuffer(steps[:2], np.int8).sum(dtype=np.int8)  # the space that the vocabulary puts before a text
-        return first.tobytes() + steps[2:], total
+        counts, last, steps, before = [0], [""], bytearray(), ""
+        for word in sorted(words):
+            shared = len(commonprefix((before, word)))
+            del counts[shared + 1 :], last[shared + 1 :], steps[shared:]
+            for end in range(shared + 1, len(word) + 1):
+                for length in lengths.get(word[max(0, end - 3) : end], (2, 1)):
+                    start = end - length
+                    piece = word[start:end]
+                    if start < 0 or length > 1 and piece not in pieces:
+                        continue
+                    pair = last[start], piece
+                    apart = pairs.get(pair)
+                    if apart is None:
+                        if len(pairs) >= _KEPT_PAIRS:
+                            pairs.clear()
+                        apart = pairs[pair] = self._stay_apart(*pair)
+                    if apart:
+                        count = counts[start] + (1 if piece in pieces else len(piece.encode("utf-8", "replace")))
+                        steps.append((count - counts[-1]) & 255)
+                        counts.append(count)
+                        last.append(piece)
+                        break
+            self._words[word] = bytes(steps)
+            self._kept_chars += len(word)
+            before = word
+
+    def steps(self, texts: list[str]) -> list[bytes]:
+        """How the count changes with each character of each text, one signed byte for each."""
+        split = [re.findall(r" *[^ \n]+|\n| +", " " + text.replace("▁", " ")) if text else [] for text in texts]
+        words = set().union(*split)
+        if self._kept_chars > _KEPT_CHARS:
+            self._words.clear()
+            self._kept_chars = 0
+        self._learn(words - self._words.keys())
+        found = []
+        for parts in split:
+            steps = b"".join(map(self._words.__getitem__, parts))
+            first = np.frombuffer(steps[:2], np.int8).sum(dtype=np.int8)  # the space that the vocabulary puts before a text
+            found.append(first.tobytes() + steps[2:] if steps else b"")
+        return found
+
+
+def _together(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in runs of about ``_TOGETHER_CHARS`` characters; a longer text is a run of its own."""
+    run, chars = [], 0
+    for text in texts:
+        if run and chars + len(text) > _TOGETHER_CHARS:
+            yield run
+            run, chars = [], 0
+        run.append(text)
+        chars += len(text)
+    if run:
+        yield run
 
 
 @lru_cache(maxsize=2)
@@ -104,9 +125,9 @@ def prefix_token_counts(documents: DataFrame, model_file: str) -> DataFrame:
         counter = _counter(model_file)
         for batch in batches:
             texts = batch["text"].fillna("")
-            steps, tokens = zip(*map(counter.steps, texts)) if len(texts) else ((), ())
+            steps = [found for run in _together(texts) for found in counter.steps(run)]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_bytes": [len(t.encode("utf-8", "replace")) for t in texts],
-                                "n_tokens": tokens, "prefix_steps": steps})
+                                "n_tokens": [int(np.frombuffer(s, np.int8).sum(dtype=np.int64)) for s in steps], "prefix_steps": steps})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(count, "doc_id long, n_bytes long, n_tokens long, prefix_steps binary")
 
