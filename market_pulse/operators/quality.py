@@ -134,7 +134,7 @@ def evaluate(suite: Sequence[TableChecks], tables: dict[str, DataFrame]) -> Data
 
 
 class ChecksFailed(RuntimeError):
-    """Raised when a layer's checks report failures."""
+    """Raised when checks report failures; names each of them."""
 
     def __init__(self, failed: list[tuple[str, str, int]]):
         self.failed = failed

@@ -303,16 +303,18 @@ def search_posts(forum_posts: DataFrame, dimension: DataFrame, as_of: dt.datetim
     it matches a coin whose name or symbol occurs in ``title + ' ' +
     selftext`` as a whole word, ignoring case, at any length.
     """
-    posts = latest_post_texts(forum_posts).withColumn("created_at", parse_iso_utc(F.col("created_utc")))
+    created = parse_iso_utc(F.col("created_utc"))
     if as_of is None:
         bound = forum_posts.select(F.max(parse_iso_utc(F.col("_ingested_at"))).alias("m")).first()["m"]
     else:
         bound = as_of
     if bound is None:
-        return posts.select(F.lit(None).cast("string").alias("coin_id"), "post_id", "created_at").limit(0)
+        return forum_posts.select(F.lit(None).cast("string").alias("coin_id"), "post_id", created.alias("created_at")).limit(0)
     hi = F.lit(bound).cast("timestamp")
-    lo = hi - F.expr(f"INTERVAL {int(days)} DAYS")
-    cand = posts.filter((F.col("created_at") > lo) & (F.col("created_at") <= hi)).withColumn(
+    recent = (created > hi - F.expr(f"INTERVAL {int(days)} DAYS")) & (created <= hi)
+    # Older rows still decide which landing of a post is the latest, but their texts never move.
+    light = forum_posts.withColumns({c: F.when(recent, F.col(c)) for c in ("title", "selftext")})
+    cand = latest_post_texts(light).filter(recent).withColumn("created_at", created).withColumn(
         "_text", F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("selftext", F.lit("")))
     )
     coins = dimension.filter((F.length("name") > 0) & (F.length("symbol") > 0)).select("coin_id", "name", "symbol")

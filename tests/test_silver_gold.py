@@ -156,6 +156,52 @@ def test_build_reports_all_checks_or_stops_at_failing_layer(spark, tmp_root):
     assert os.path.isdir(f"{tmp_root}/b/silver_snapshots") and not os.path.exists(f"{tmp_root}/b/coin_daily")
 
 
+def test_failed_check_stops_only_what_reads_its_table(spark, tmp_root):
+    import os
+
+    import pytest
+
+    from market_pulse.operators.quality import ChecksFailed
+    from market_pulse.plans import checks
+
+    d = data_dir("sf0.001")
+    at = "2024-05-01T10:00:00Z"
+    file = F.lit("a.json")
+    markets = read_table(spark, d, "coin_markets").limit(1).withColumns(
+        {"coin_id": F.lit("a"), "current_price": F.lit(1.0), "last_updated": F.lit(at), "_ingested_at": F.lit(at), "_source_file": file})
+    news = read_table(spark, d, "news_articles").limit(0)
+    posts = read_table(spark, d, "forum_posts").limit(1).withColumns(
+        {"coin_id": F.lit("a"), "post_id": F.lit("p"), "sentiment_compound": F.lit(7.0), "_ingested_at": F.lit(at), "_source_file": file})
+    tables = {"coin_markets": markets, "news_articles": news, "forum_posts": posts}
+    with pytest.raises(ChecksFailed) as err:
+        checks.build_all(spark, read_table(spark, d, "landing_lines").limit(0), tables, tmp_root, stop_on_failure=True)
+    assert [(t, n) for t, _, n in err.value.failed] == [("silver_posts", 1)]
+    built = {name for name in checks.READS if os.path.exists(f"{tmp_root}/{name}")}
+    assert built == set(checks.READS) - {"coin_daily"}
+
+
+def test_newest_posts_of_searched_coins(spark):
+    import datetime as dt
+
+    from market_pulse.plans import gold
+
+    day = lambda n: f"2024-05-{n:02d}T00:00:00Z"
+    rows = [  # post, title, body, created, landed
+        ("p1", "Alpha", None, day(9), day(10)), ("p2", None, "about ALP.", day(9), day(10)), ("p3", "alpha", "", day(8), day(10)),
+        ("late", "alpha", "", day(3), day(10)),                                       # seven days old to the second: out
+        ("moved", "alpha", "", day(9), day(9)), ("moved", "alpha", "", day(1), day(10)),  # its latest landing is too old
+        ("edited", "alpha", "", day(9), day(9)), ("edited", "beta", "", day(9), day(10)),
+        ("p4", "alphabet", "", day(9), day(10)),
+    ]
+    posts = spark.createDataFrame([(*r, "f") for r in rows], "post_id string, title string, selftext string, created_utc string, _ingested_at string, _source_file string")
+    coins = spark.createDataFrame([("a", "Alpha", "alp"), ("b", "Beta", "bet")], "coin_id string, name string, symbol string")
+    found = gold.search_posts(posts, coins)
+    assert {(r["coin_id"], r["post_id"]) for r in found.collect()} == {("a", "p1"), ("a", "p2"), ("a", "p3"), ("b", "edited")}
+    top = gold.newest_posts_per_coin(found, k=2).orderBy("coin_id", "position").collect()
+    assert [(r["coin_id"], r["position"], r["post_id"]) for r in top] == [("a", 1, "p1"), ("a", 2, "p2"), ("b", 1, "edited")]
+    assert gold.search_posts(posts, coins, as_of=dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)).count() == 0
+
+
 def test_mean_of_any_double(spark):
     from market_pulse.plans.gold import exact_mean
 
