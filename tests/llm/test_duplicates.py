@@ -76,6 +76,23 @@ def test_later_passages_are_cut(spark):
     assert {r["doc_id"]: r["text"] for r in rows} == {1: "a\nb\nc\nd", 2: "intro\nend", 3: "a\nb", 4: None, 5: "x\ny\nz", None: "a\nb\nc", 6: ""}
 
 
+def test_long_passages_are_cut_wherever_lines_end(spark):
+    passage, own = words(50, 55), [words(60 + i, 40) for i in range(6)]
+    join = " ".join
+    texts = [
+        (1, join(own[0] + passage + own[1])),
+        (2, f"{join(own[2])}\n{join(own[3][:9] + passage + own[3][9:])}\nend"),  # in the middle of a line
+        (3, f"{join(own[4])}\n{join(passage[:20])}\n{join(passage[20:])}\nend"),  # on two lines
+        (4, join(own[5] + passage[:49])),  # one word too few
+        (5, "\u6587" + "".join(map(chr, range(0x4E00, 0x4E40)))),
+        (6, "\u5b57" + "".join(map(chr, range(0x4E00, 0x4E40)))),  # no spaces between words
+        (7, join(["same"] * 120)),
+    ]
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_passages(table(spark, texts)).collect()}
+    changed = {2: f"{join(own[2])}\n{join(own[3])}\nend", 3: f"{join(own[4])}\nend", 6: "\u5b57", 7: join(["same"] * 50)}
+    assert got == dict(texts) | changed
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     assert exact_duplicate_groups(empty).count() == near_duplicate_groups(empty).count() == drop_repeated_passages(empty).count() == 0
