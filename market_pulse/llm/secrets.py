@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from market_pulse.llm.storage import staged
 
-#: A candidate has 16 or more letters, digits and marks of encoded values, and a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*+[0-9])[A-Za-z0-9_+/\-]{16,}+={0,2}"
+#: A word that names a secret, with what stands between it and the value.
+NAMED = r"(?i:(?<!\w)[\w.\-]{0,60}?(?:passw(?:or)?d|pwd|passphrase|secret|token|credential|(?:api|access|secret|private)key|(?<![a-z])key)s?(?![\w\-])[\"']?(?:\s{0,3}(?:[:=]{1,2}>?|is\s)\s{0,3}|\s{1,3}))"
+#: What follows such a word: all between quotes, or all up to a space, the next field of an address or closing marks.
+VALUE = r"""(?:"[^"\n]+(?=")|'[^'\n]+(?=')|(?:(?!&\w+=)[^\s"'])+(?<![,;.)\]}]))"""
+#: Elsewhere, 16 or more letters, digits and marks of encoded values, with a digit or a capital after the first character.
+ENCODED = r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*+[0-9]|[A-Za-z0-9_+/\-]+?[A-Z])[A-Za-z0-9_+/\-]{16,}+={0,2}"
+CANDIDATE = f"{NAMED}{VALUE}|{ENCODED}"
 #: Up to three words and the start of a fourth before a candidate, within so many characters.
 CONTEXT, CONTEXT_CHARS = r"(?:\S+\s+){0,3}\S*$", 160
 
-NUMBERS = ["length", "transitions", "digits", "dictionary_share", "slashes", "in_address"]
+NUMBERS = ["length", "transitions", "digits", "dictionary_share", "slashes", "in_address", "assigned"]
 
 
 def corpus_dictionary(texts: DataFrame, least_texts: int = 20) -> DataFrame:
@@ -29,9 +34,11 @@ def candidates(documents: DataFrame) -> DataFrame:
     """Every candidate of every text: ``doc_id``, ``position`` (its number in the text), ``context`` and ``candidate``."""
     values = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     before = F.transform(F.split("text", CANDIDATE, -1), lambda part: F.right(part, F.lit(CONTEXT_CHARS)))
-    found = documents.select("doc_id", "text").where(F.col("text").rlike(CANDIDATE)).select("doc_id", values.alias("candidate"), before.alias("context"))
-    found = found.select("doc_id", F.posexplode(F.arrays_zip("candidate", "context")).alias("position", "found")).where("found.candidate is not null")
-    return found.select("doc_id", "position", "found.candidate", F.regexp_extract("found.context", CONTEXT, 0).alias("context"))
+    found = documents.select("doc_id", "text").where(F.col("text").rlike(CANDIDATE)).select("doc_id", values.alias("match"), before.alias("context"))
+    found = found.select("doc_id", F.posexplode(F.arrays_zip("match", "context")).alias("position", "found")).where("found.match is not null")
+    name = F.regexp_extract("found.match", f"^(?:{NAMED}[\"']?)?", 0)  # the word before a value belongs to its context
+    context = F.regexp_extract(F.concat("found.context", name), CONTEXT, 0)
+    return found.select("doc_id", "position", F.substring("found.match", F.length(name) + 1, F.length("found.match")).alias("candidate"), context.alias("context"))
 
 
 def describe(found: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -47,6 +54,7 @@ def describe(found: DataFrame, dictionary: DataFrame) -> DataFrame:
         "dictionary_share": F.coalesce("covered", F.lit(0)) / F.length(value),
         "slashes": F.length(F.regexp_replace(value, "[^/]", "")).cast("double"),
         "in_address": F.col("context").rlike(r"(://|www\.|[/\\@])\S*$").cast("double"),
+        "assigned": F.col("context").rlike(r"[:=]>?\s*[\"']?$").cast("double"),
         "neighbours": F.filter(F.split(F.lower("context"), r"[^\p{L}]+"), lambda word: word != ""),
     }).drop("covered")
 
