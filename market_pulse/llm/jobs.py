@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_pulse.llm import exact_duplicates, mixing, near_duplicates, neighbours, packing, quality, repeated_lines, token_counts, warc
+from market_pulse.llm import (
+    exact_duplicates, fill_in_middle, mixing, near_duplicates, neighbours, packing, quality, quality_rules, repeated_lines, token_counts, warc,
+)
 from market_pulse.session import scratch_dir
 from market_pulse.sources.tables import read_table
 
@@ -68,3 +70,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's training text with its middle moved behind, by digest, and the text rebuilt from it."""
+    return fill_in_middle.checked_transformation(fill_in_middle.transformed_pieces(read_table(spark, tables_dir, "documents")))
+
+
+def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's statistics, and whether the quality rules keep it."""
+    return quality_rules.judge_by_rules(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
