@@ -23,6 +23,7 @@ from market_pulse.plans import checks, extract, freshness, gold, incremental, si
 from market_pulse.session import materialize, scratch_dir, use_utc
 from market_pulse.sources import landing
 from market_pulse.sources.tables import read_table
+from market_pulse.warehouse import Warehouse
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -61,26 +62,26 @@ def malformed_landing_lines(spark: SparkSession, d: str) -> DataFrame:
     return _store(spark, bad, f"{scratch_dir(spark, 'quarantine')}/malformed_landing_lines")
 
 
-def _bronze_load(spark: SparkSession, d: str, source: str) -> DataFrame:
-    target = f"{scratch_dir(spark, 'bronze')}/{schemas.BRONZE_TABLE[source]}"
-    loaded = _t(spark, d, schemas.BRONZE_TABLE[source])
-    bronze_plan.append_bronze(_t(spark, d, "landing_lines"), source, loaded, target, _now())
-    return bronze_plan.read_bronze(spark, source, [target])
+def _bronze_load(spark: SparkSession, d: str, source: str, warehouse: str | None) -> DataFrame:
+    """The rows that this load appended. With a lasting ``warehouse`` folder, a file is appended once and never again."""
+    house = Warehouse(spark, warehouse or scratch_dir(spark, "bronze"))
+    load = house.load(_t(spark, d, "landing_lines"), _now(), {source: _t(spark, d, schemas.BRONZE_TABLE[source])}, (source,))
+    return house.bronze(source, load) if load else spark.createDataFrame([], schemas.bronze_ddl(source))
 
 
-def bronze_markets_load(spark: SparkSession, d: str) -> DataFrame:
+def bronze_markets_load(spark: SparkSession, d: str, warehouse: str | None = None) -> DataFrame:
     """Rows appended to bronze markets from unseen landing files."""
-    return _bronze_load(spark, d, schemas.MARKETS)
+    return _bronze_load(spark, d, schemas.MARKETS, warehouse)
 
 
-def bronze_news_load(spark: SparkSession, d: str) -> DataFrame:
+def bronze_news_load(spark: SparkSession, d: str, warehouse: str | None = None) -> DataFrame:
     """Rows appended to bronze news from unseen landing files."""
-    return _bronze_load(spark, d, schemas.NEWS)
+    return _bronze_load(spark, d, schemas.NEWS, warehouse)
 
 
-def bronze_posts_load(spark: SparkSession, d: str) -> DataFrame:
+def bronze_posts_load(spark: SparkSession, d: str, warehouse: str | None = None) -> DataFrame:
     """Rows appended to bronze forum posts from unseen landing files."""
-    return _bronze_load(spark, d, schemas.POSTS)
+    return _bronze_load(spark, d, schemas.POSTS, warehouse)
 
 
 def timestamp_quarantine(spark: SparkSession, d: str) -> DataFrame:
@@ -282,6 +283,15 @@ def build_all(spark: SparkSession, d: str) -> DataFrame:
                             scratch_dir(spark, "build"))
 
 
+def scheduled_cycle(spark: SparkSession, d: str, warehouse: str | None = None) -> DataFrame:
+    """The six-hourly cycle: land all responses, load all waiting files, rebuild and check every layer; the daily coin fact.
+
+    Give the same ``warehouse`` folder to successive cycles, which then land and load only what is new.
+    """
+    house = Warehouse(spark, warehouse or scratch_dir(spark, "warehouse"))
+    return house.run_cycle(_t(spark, d, "payloads"), _t(spark, d, "lexicon"), _t(spark, d, "landing_lines"), _bronze_by_table(spark, d))
+
+
 def coin_daily_incremental(spark: SparkSession, d: str) -> DataFrame:
     """The stored daily coin fact refreshed for newly loaded files, only affected coin-days touched."""
     return incremental.refresh_job(spark, _t(spark, d, "landing_lines"), _bronze_by_table(spark, d),
@@ -301,8 +311,9 @@ def newest_posts_per_coin(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- extraction
 
-def _requests(spark: SparkSession, d: str) -> DataFrame:
-    return materialize(extract.requests(_t(spark, d, "payloads")))
+def _requests(spark: SparkSession, d: str, *sources: str) -> DataFrame:
+    """De-duplicated requests of the given sources; the bodies of others are not read."""
+    return materialize(extract.requests(_t(spark, d, "payloads").where(F.col("source").isin(*sources))))
 
 
 def extract_run(spark: SparkSession, d: str) -> DataFrame:
@@ -324,34 +335,34 @@ def _land(spark: SparkSession, recs: DataFrame, source: str) -> DataFrame:
 
 def extract_markets(spark: SparkSession, d: str) -> DataFrame:
     """Landed market records of each run's top 30 coins (files written, then read back)."""
-    return _land(spark, extract.market_records(_requests(spark, d), ingested_at=_now()), schemas.MARKETS)
+    return _land(spark, extract.market_records(_requests(spark, d, schemas.MARKETS), ingested_at=_now()), schemas.MARKETS)
 
 
 def extract_news(spark: SparkSession, d: str) -> DataFrame:
     """Landed article records per run (files written, then read back)."""
-    recs = extract.article_records(_requests(spark, d), _t(spark, d, "lexicon"), _now())
+    recs = extract.article_records(_requests(spark, d, schemas.MARKETS, schemas.NEWS), _t(spark, d, "lexicon"), _now())
     return _land(spark, recs, schemas.NEWS)
 
 
 def extract_posts(spark: SparkSession, d: str) -> DataFrame:
     """Landed post records per run (files written, then read back)."""
-    recs = extract.post_records(_requests(spark, d), _t(spark, d, "lexicon"), _now())
+    recs = extract.post_records(_requests(spark, d, schemas.MARKETS, schemas.POSTS), _t(spark, d, "lexicon"), _now())
     return _land(spark, recs, schemas.POSTS)
 
 
 def coin_universe(spark: SparkSession, d: str) -> DataFrame:
     """Per run, the tracked coins that text is matched against."""
-    return extract.coin_universe(_requests(spark, d))
+    return extract.coin_universe(_requests(spark, d, schemas.MARKETS))
 
 
 def top_coins_by_market_cap(spark: SparkSession, d: str) -> DataFrame:
     """Per run, the 30 largest coins by market cap."""
-    return extract.top_coins_by_market_cap(_requests(spark, d))
+    return extract.top_coins_by_market_cap(_requests(spark, d, schemas.MARKETS))
 
 
 def feed_entries(spark: SparkSession, d: str) -> DataFrame:
     """Entries of every readable feed; unreadable feeds are written to a side report."""
-    reqs = _requests(spark, d)
+    reqs = _requests(spark, d, schemas.NEWS)
     report = extract.failed_units(reqs).filter((F.col("source") == "news") & (F.col("reason") == "unparseable"))
     report.write.mode("overwrite").parquet(f"{scratch_dir(spark, 'quarantine')}/unreadable_feeds")
     return extract.feed_entries(reqs)
@@ -359,34 +370,34 @@ def feed_entries(spark: SparkSession, d: str) -> DataFrame:
 
 def feed_dates_utc(spark: SparkSession, d: str) -> DataFrame:
     """Feed entry dates as UTC ISO text."""
-    return extract.feed_dates(extract.feed_entries(_requests(spark, d)))
+    return extract.feed_dates(extract.feed_entries(_requests(spark, d, schemas.NEWS)))
 
 
 def clean_feed_text(spark: SparkSession, d: str) -> DataFrame:
     """Cleaned feed titles and summaries with scoring and tagging texts."""
-    return extract.clean_feed_text(extract.feed_entries(_requests(spark, d)))
+    return extract.clean_feed_text(extract.feed_entries(_requests(spark, d, schemas.NEWS)))
 
 
 def tag_mentions(spark: SparkSession, d: str) -> DataFrame:
     """Coins of the run mentioned by each kept feed entry."""
-    reqs = _requests(spark, d)
+    reqs = _requests(spark, d, schemas.MARKETS, schemas.NEWS)
     kept = extract.clean_feed_text(extract.feed_entries(reqs)).filter("kept")
     return extract.tag_mentions(kept, extract.coin_universe(reqs))
 
 
 def listing_posts(spark: SparkSession, d: str) -> DataFrame:
     """Posts of healthy forum page chains, per run and coin."""
-    return extract.listing_posts(_requests(spark, d))
+    return extract.listing_posts(_requests(spark, d, schemas.POSTS))
 
 
 def sentiment_scores(spark: SparkSession, d: str) -> DataFrame:
     """Compound sentiment of feed texts and post titles."""
-    return extract.sentiment_scores(_requests(spark, d), _t(spark, d, "lexicon"))
+    return extract.sentiment_scores(_requests(spark, d, schemas.NEWS, schemas.POSTS), _t(spark, d, "lexicon"))
 
 
 def failed_units(spark: SparkSession, d: str) -> DataFrame:
     """Feeds, coin searches and market requests each run drops, with the reason."""
-    return extract.failed_units(_requests(spark, d))
+    return extract.failed_units(_requests(spark, d, schemas.MARKETS, schemas.NEWS, schemas.POSTS))
 
 
 def clean_html_text(spark: SparkSession, d: str) -> DataFrame:

@@ -56,7 +56,7 @@ def new_bronze_rows(lines: DataFrame, bronze: DataFrame | None, source: str,
     return landing.bronze_rows(mine, source, loaded_at)
 
 
-def _readable(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
         df = spark.read.schema(ddl).parquet(path)
@@ -74,7 +74,7 @@ def read_bronze(spark: SparkSession, source: str, paths: list[str], base: DataFr
     cols = [n for n, _ in schemas.landed_fields(source) + schemas.LINEAGE]
     parts = [] if base is None else [base.select(*cols)]
     for p in paths:
-        df = _readable(spark, p, ddl)
+        df = read_if_written(spark, p, ddl)
         if df is not None:
             parts.append(df.select(*cols))
     if not parts:

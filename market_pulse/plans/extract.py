@@ -9,6 +9,7 @@ coin universe comes from that response.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 from market_pulse import schemas
 from market_pulse.functions.labels import sentiment_label
 from market_pulse.functions.text import clean_text, truncate
-from market_pulse.functions.times import epoch_to_iso, parse_feed_date, to_iso_utc_seconds
+from market_pulse.functions.times import epoch_to_iso, now_iso, parse_feed_date, to_iso_utc_seconds
 from market_pulse.operators.dedup import keep_first
 from market_pulse.operators.mentions import find_mentions, name_and_ticker_terms
 from market_pulse.operators.sentiment import score_texts
 from market_pulse.operators.topk import top_k_per_group
 from market_pulse.session import materialize
 from market_pulse.sources import landing, payloads as pl
+from market_pulse.sources.text_files import write_named_text
 
 TOP_COINS = 30
 MAX_COINS = 250
@@ -282,8 +284,8 @@ def failed_units(reqs: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     return mf.unionByName(r)
 
 
-def extract_report(reqs: DataFrame, markets: DataFrame, articles: DataFrame, posts: DataFrame) -> DataFrame:
-    """``run_id, source, rows, failed`` for every run of the payloads and each source.
+def extract_report(reqs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``run_id, source, rows, failed`` for every run of the requests and each source, given the landing ``lines``.
 
     Without a usable market response every source fails with 0 rows.
     Otherwise markets never fail, news fails when it yields no rows, and
@@ -291,37 +293,48 @@ def extract_report(reqs: DataFrame, markets: DataFrame, articles: DataFrame, pos
     """
     runs = reqs.select("run_id").distinct()
     ok_runs = pl.runs_with_markets(reqs).withColumn("_ok", F.lit(True))
-    counts = (
-        markets.select(F.col("_run_id").alias("run_id"), F.lit("coingecko").alias("source"))
-        .unionByName(articles.select(F.col("_run_id").alias("run_id"), F.lit("news").alias("source")))
-        .unionByName(posts.select(F.col("_run_id").alias("run_id"), F.lit("reddit").alias("source")))
-        .groupBy("run_id", "source").agg(F.count(F.lit(1)).alias("n"))
-    )
+    counts = lines.groupBy("run_id", "source").agg(F.count(F.lit(1)).alias("n"))
     srcs = runs.select("run_id", F.explode(F.array(*[F.lit(s) for s in schemas.SOURCES])).alias("source"))
     rep = srcs.join(ok_runs, "run_id", "left").join(counts, ["run_id", "source"], "left")
-    ok = F.coalesce(F.col("_ok"), F.lit(False))
-    rows = F.when(ok, F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    failed = ~ok | ((F.col("source") == "news") & (rows == 0))
+    rows = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    failed = F.col("_ok").isNull() | ((F.col("source") == "news") & (rows == 0))
     return rep.select("run_id", "source", rows.alias("rows"), failed.alias("failed"))
 
 
+def _stamped_when_fetched(records: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Records with the latest fetch of their run as ingestion time."""
+    at = F.max("fetched_at")
+    text = F.when(F.unix_micros(at) % 1_000_000 == 0, to_iso_utc_seconds(at)).otherwise(now_iso(at))
+    times = reqs.groupBy(F.col("run_id").alias("_run_id")).agg(text.alias("_ingested_at"))
+    return records.drop("_ingested_at").join(times, "_run_id")
+
+
 def extract_run(payloads: DataFrame, lexicon: DataFrame, landing_root: str | None = None,
-                ingested_at: dt.datetime | None = None, n: int = TOP_COINS) -> DataFrame:
+                ingested_at: dt.datetime | None = None, n: int = TOP_COINS, when_fetched: bool = False,
+                landed: DataFrame | None = None) -> DataFrame:
     """One collection run over the payload table: land every healthy source, report all.
 
-    Each non-failed source with records lands one NDJSON file per run under
-    ``landing_root``; existing files are never overwritten. Returns the
-    ``(run_id, source, rows, failed)`` report.
+    Each source with records lands one NDJSON file per run under
+    ``landing_root``; existing files are never overwritten. All files are
+    written by one job, whatever the number of runs. Records are stamped with
+    ``ingested_at`` or, with ``when_fetched``, with their run's latest fetch.
+    ``landed`` names files (``source``, ``run_id``) that are there already and
+    are not written again. Returns the ``(run_id, source, rows, failed)`` report.
     """
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
     reqs = materialize(requests(payloads))
-    markets = market_records(reqs, n, ingested_at)
-    articles = article_records(reqs, lexicon, ingested_at, n)
-    posts = post_records(reqs, lexicon, ingested_at)
-    report = extract_report(reqs, markets, articles, posts).persist()
+    records = {
+        schemas.MARKETS: market_records(reqs, n, ingested_at),
+        schemas.NEWS: article_records(reqs, lexicon, ingested_at, n),
+        schemas.POSTS: post_records(reqs, lexicon, ingested_at),
+    }
+    parts = []
+    for source, rows in records.items():
+        rows = _stamped_when_fetched(rows, reqs) if when_fetched else rows
+        parts.append(landing.landing_rows(rows, source))
+    lines = materialize(reduce(DataFrame.unionByName, parts))  # reported and written from one extraction
+    report = materialize(extract_report(reqs, lines))
     if landing_root is not None:
-        healthy = report.filter(~F.col("failed") & (F.col("rows") > 0)).select("run_id", "source")
-        for source, recs in ((schemas.MARKETS, markets), (schemas.NEWS, articles), (schemas.POSTS, posts)):
-            keep = healthy.filter(F.col("source") == source).select(F.col("run_id").alias("_run_id"))
-            landing.land_records(recs.join(keep, "_run_id", "left_semi").select(*recs.columns), landing_root, source)
+        new = lines if landed is None else lines.join(landed, ["source", "run_id"], "left_anti")
+        write_named_text(new, landing_root)
     return report

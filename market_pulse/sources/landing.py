@@ -1,8 +1,6 @@
 """The landing zone: immutable NDJSON files, one per source and run.
 
-Layout: ``<root>/<source>/<ingestion date>/<source>_<run_id>.json``. Spark
-writes each landing file as a folder of part files; readers treat the folder
-as the file.
+Layout: ``<root>/<source>/<ingestion date>/<source>_<run_id>.json``.
 
 A *landing line* is ``(source, file_path, line_no, line, file_modified_at)``.
 Both the batch and the streaming bronze loaders work on landing lines, read
@@ -13,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_pulse import schemas
 from market_pulse.functions.json import STRICT_JSON_OPTIONS, is_json_object
 from market_pulse.functions.times import landing_date
+from market_pulse.sources.text_files import write_named_text
 
 
 def typed_records(lines: DataFrame, source: str) -> DataFrame:
@@ -52,50 +52,61 @@ def bronze_rows(lines: DataFrame, source: str, loaded_at: dt.datetime | Column)
     return with_lineage(typed_records(lines, source), loaded_at).select(*cols)
 
 
-def read_landing_lines(spark: SparkSession, root: str, source: str) -> DataFrame:
-    """Landing lines of real files under ``<root>/<source>/*/*.json``.
-
-    The file path is the landing file (the folder Spark wrote), and the
-    modification time comes from Spark's file metadata. Line numbers are not
-    tracked by the text reader and are left null.
-    """
-    raw = spark.read.format("text").load(f"{root.rstrip('/')}/{source}/*/*.json")
+def landing_lines(raw: DataFrame, source: Column) -> DataFrame:
+    """Landing lines of text files as Spark reads them. Line numbers are not tracked by the text reader and left null."""
     return raw.select(
-        F.lit(source).alias("source"),
-        F.regexp_replace(F.col("_metadata.file_path"), r"/part-[^/]*$", "").alias("file_path"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        source.alias("source"), F.col("_metadata.file_path").alias("file_path"), F.lit(None).cast("int").alias("line_no"),
+        F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("file_modified_at"),
     )
 
 
+def read_landing_lines(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """Landing lines of the files under ``<root>/<source>/*/*.json``."""
+    return landing_lines(spark.read.format("text").load(f"{root.rstrip('/')}/{source}/*/*.json"), F.lit(source))
+
+
+def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """All landed files: ``source``, ``run_id`` and ``file_path``. Lists names only; no file is opened."""
+    try:
+        files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*/*.json").select(F.col("_metadata.file_path"))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "source string, run_id string, file_path string")
+    name = F.regexp_extract("file_path", r"([^/]*)/[^/]*/([^/]*)\.json$", 2)
+    source = F.regexp_extract("file_path", r"([^/]*)/[^/]*/[^/]*\.json$", 1)
+    return files.select(source.alias("source"), F.substring(name, F.length(source) + 2, 1 << 30).alias("run_id"), "file_path")
+
+
+def read_landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Landing lines of the given landed files, of any source."""
+    if not paths:
+        return spark.createDataFrame([], schemas.LANDING_LINES_DDL)
+    return landing_lines(spark.read.format("text").load(paths), F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*/[^/]*$", 1))
+
+
 def landing_path(root: str, source: str, run_id: str, ingestion_date: str) -> str:
     return f"{root.rstrip('/')}/{source}/{ingestion_date}/{source}_{run_id}.json"
 
 
+def landing_rows(records: DataFrame, source: str) -> DataFrame:
+    """Records as lines of landing files: ``source``, ``run_id``, ``file`` (below the landing root) and ``line``. Nulls are written out."""
+    name = F.concat(F.lit(f"{source}/"), landing_date(F.col("_ingested_at")), F.lit(f"/{source}_"), F.col("_run_id"), F.lit(".json"))
+    fields = [field for field, _ in schemas.landed_fields(source)]
+    return records.select(F.lit(source).alias("source"), F.col("_run_id").alias("run_id"), name.alias("file"), F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("line"))
+
+
 def land_records(records: DataFrame, root: str, source: str) -> list[str]:
     """Write each run's records as one NDJSON landing file; return the paths.
 
-    Nulls are written out. An existing landing file is never overwritten:
-    the write fails instead, so landed history stays immutable. A run with
-    no records writes nothing. Runs are few per call (one per schedule
-    tick), so the loop is over runs, not rows; each write is a distributed
-    job over that run's records.
+    All runs are written by one job. An existing landing file is never overwritten: the write fails instead, before
+    any file appears, so landed history stays immutable. A run with no records writes nothing.
     """
-    records = records.persist()
+    rows = landing_rows(records, source).persist()
     try:
-        runs = records.select("_run_id", landing_date(F.col("_ingested_at")).alias("d")).distinct().collect()
-        paths = []
-        for row in sorted(runs, key=lambda r: (r["_run_id"] or "", r["d"] or "")):
-            path = landing_path(root, source, row["_run_id"], row["d"])
-            (
-                records.filter((F.col("_run_id") == row["_run_id"]) & (landing_date(F.col("_ingested_at")) == row["d"]))
-                .coalesce(1)
-                .write.mode("errorifexists")
-                .option("ignoreNullFields", "false")
-                .json(path)
-            )
-            paths.append(path)
+        paths = sorted(f"{root.rstrip('/')}/{row['file']}" for row in rows.select("file").distinct().collect())
+        if paths:
+            write_named_text(rows, root)
     finally:
-        records.unpersist()
+        rows.unpersist()
     return paths
