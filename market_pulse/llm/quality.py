@@ -2,62 +2,23 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from market_pulse.llm.shingles import word_hashes
+from market_pulse.llm.quality_views import VIEWS, Linear, document_views, view_odds, view_scores
 from market_pulse.llm.storage import staged
 
-VIEWS = ("content", "metadata")
-_LETTER_GROUPS, _NAMES = 256, 16
+_ODDS = ", ".join(f"{view} double" for view in VIEWS)
 
 
-def content_view(text: str) -> np.ndarray:
-    """Hashed frequencies of three bytes in a row, how evenly they are spread, and how often words repeat."""
-    raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    groups = raw[:-2] * np.uint8(31) + raw[1:-1] * np.uint8(57) + raw[2:] * np.uint8(113)
-    shares = np.bincount(groups, minlength=_LETTER_GROUPS) / max(1, len(groups))
-    words = word_hashes(text)
-    again = (words[1:] == words[:-1]).mean() if len(words) > 1 else 0.0
-    return np.concatenate((shares * 16, [float(np.square(shares).sum()) * 16, again, len(np.unique(words)) / max(1, len(words))]))
-
-
-def metadata_view(text: str, source: str | None, lang: str | None) -> np.ndarray:
-    """Source and language by hash, and the page's layout: size, lines, and shares of blanks, digits and marks."""
-    raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    size, named = max(1, len(raw)), np.zeros(2 * _NAMES)
-    for k, name in enumerate((source, lang)):
-        named[k * _NAMES + zlib.crc32(name.encode()) % _NAMES if name else k * _NAMES] = 1.0
-    counts = np.bincount(raw, minlength=128)
-    lines, blanks, digits = 1 + counts[10], counts[32], counts[48:58].sum()
-    letters = counts[65:91].sum() + counts[97:123].sum() + counts[128:].sum()
-    layout = [np.log(size) / 8, np.log(lines) / 4, np.log(size / lines) / 8, *(np.array([blanks, digits, size - letters - blanks - digits]) / size * 4)]
-    return np.concatenate((named, layout))
-
-
-def _views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = [(content_view(t or ""), metadata_view(t or "", s, n)) for t, s, n in zip(batch["text"], batch["source"], batch["lang"])]
-        yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "content": [r[0].astype(np.float32) for r in rows], "metadata": [r[1].astype(np.float32) for r in rows]})
-
-
-def _fit(rows: DataFrame, features: Column) -> Model:
-    return LogisticRegression(regParam=1e-3, maxIter=40).fit(rows.select(F.col("label").cast("double").alias("label"), features.alias("features")))
-
-
-def _log_odds(model: Model, rows: DataFrame, view: str) -> DataFrame:
-    """Add the view's log-odds of good quality, within bounds that keep certain cases finite."""
-    scored = model.transform(rows.withColumn("features", array_to_vector(F.col(view))))
-    odds = F.least(F.greatest(vector_to_array("rawPrediction")[1], F.lit(-20.0)), F.lit(20.0))
-    return scored.withColumn(f"{view}_odds", odds).drop("features", "rawPrediction", "probability", "prediction")
+def _fit(rows: DataFrame, features: Column) -> Linear:
+    model = LogisticRegression(regParam=1e-3, maxIter=40).fit(rows.select(F.col("label").cast("double").alias("label"), features.alias("features")))
+    return model.coefficients.toArray(), model.intercept
 
 
 def _draw(column: str, salt: int) -> Column:
@@ -65,6 +26,17 @@ def _draw(column: str, salt: int) -> Column:
     return F.pmod(F.xxhash64(column, F.lit(salt)), F.lit(1 << 30)) / float(1 << 30)
 
 
+def _confident_rows(odds: DataFrame, known: DataFrame, least_odds: float, most_rows: int) -> DataFrame:
+    """For each teacher (``teacher``), about ``most_rows`` random ids of either class (``label``) that it is sure of and that have no label yet."""
+    sure = {(view, label): (F.col(view) >= least_odds) if label else (F.col(view) <= -least_odds) for view in VIEWS for label in (0, 1)}
+    counts = odds.agg(*[F.count_if(condition) for condition in sure.values()]).first()
+    picks = [odds.where(condition & (_draw("doc_id", 3) < most_rows / max(1, count))).select("doc_id", F.lit(view).alias("teacher"), F.lit(label).alias("label"))
+             for ((view, label), condition), count in zip(sure.items(), counts)]
+    picks = staged(reduce(DataFrame.union, picks), "confident")
+    labelled = known.join(F.broadcast(picks.select("doc_id")), "doc_id", "left_semi").select("doc_id")  # few, as the picks are
+    return picks.join(F.broadcast(labelled), "doc_id", "left_anti")
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = 3, labelled_rows: int = 20_000, exchanged_rows: int = 4_000,
                   confident: float = 0.98, threshold: float = 0.5) -> DataFrame:
     """The probability that each document is of good quality, and whether it is accepted.
@@ -74,49 +46,35 @@ def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = 3, labe
     least ``threshold``) for every row.
 
     Fits on a random sample of at most about ``labelled_rows`` labelled documents; a quarter of it is held out. In each round
-    both classifiers score all documents without a label, and each hands the other up to ``exchanged_rows`` of either class
-    that it is ``confident`` of. On the held-out rows, a last regression calibrates both views into one probability.
+    both classifiers score all documents, and each hands the other up to about ``exchanged_rows`` unlabelled ones of either
+    class that it is ``confident`` of. On the held-out rows, a last regression calibrates both views into one probability.
 
     Null and empty texts are scored as texts without words, and null sources and languages are values like others. Rows
     without a ``doc_id`` are scored but never learnt from. Repeated rows get equal scores. Labels that are null are left
     out, as are documents with contradicting labels. Unless the labels hold enough of both classes to fit and hold out,
     nothing can be learnt: all scores are null and all documents are accepted.
     """
-    views = staged(documents.select(F.col("doc_id").cast("long"), "text", "source", "lang").mapInPandas(
-        _views, "doc_id long, content array<float>, metadata array<float>"), "views")
-    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
-        F.min("quality").alias("label"), F.max("quality").alias("other")).where("label = other").drop("other")
+    views = staged(documents.select(F.col("doc_id").cast("long"), "text", "source", "lang").mapInArrow(
+        document_views, "doc_id long, content array<float>, metadata array<float>"), "views")
+    known = staged(labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.min("quality").alias("label"), F.max("quality").alias("other")).where("label = other").drop("other"), "known")
     share = min(1.0, labelled_rows / max(1, known.count()))
-    sample = staged(views.join(known.where(_draw("doc_id", 1) < share), "doc_id").withColumn("held_out", _draw("doc_id", 2) < 0.25), "labelled")
-    classes = sample.groupBy("label", "held_out").count().count()
-    if classes < 4:
+    # Only ids are broadcast, and by the row limits above they are few whatever the size of the tables.
+    sample = staged(views.join(F.broadcast(known.where(_draw("doc_id", 1) < share)), "doc_id").withColumn("held_out", _draw("doc_id", 2) < 0.25), "labelled")
+    if sample.groupBy("label", "held_out").count().count() < 4:
         score = F.lit(None).cast("double")
         return views.select("doc_id", score.alias("content_score"), score.alias("metadata_score"), score.alias("quality_score"), F.lit(True).alias("accepted"))
 
-    taught = {view: sample.where("not held_out").select("label", view) for view in VIEWS}
-    unlabelled = views.where("doc_id is not null").join(known, "doc_id", "left_anti")
-    models = {view: _fit(taught[view], array_to_vector(view)) for view in VIEWS}
+    taught = sample.where("not held_out")
+    models = {view: _fit(taught, array_to_vector(view)) for view in VIEWS}
     least_odds = float(np.log(confident / (1 - confident)))
     for _ in range(rounds):
-        scored = unlabelled
-        for view in VIEWS:
-            scored = _log_odds(models[view], scored, view)
-        sure = [F.abs(F.col(f"{view}_odds")) >= least_odds for view in VIEWS]
-        scored = staged(scored.where(sure[0] | sure[1]), "confident")
+        odds = staged(views.where("doc_id is not null").mapInArrow(view_odds(models), f"doc_id long, {_ODDS}"), "odds")
+        lessons = staged(views.join(F.broadcast(_confident_rows(odds, known, least_odds, exchanged_rows)), "doc_id"), "lessons")
         for learner, teacher in (VIEWS, VIEWS[::-1]):
-            odds = F.col(f"{teacher}_odds")
-            lessons = scored.where(F.abs(odds) >= least_odds).select((odds > 0).cast("int").alias("label"), learner, "doc_id")
-            counts = {row["label"]: row["count"] for row in lessons.groupBy("label").count().collect()}
-            rate = F.when(F.col("label") == 1, exchanged_rows / max(1, counts.get(1, 0))).otherwise(exchanged_rows / max(1, counts.get(0, 0)))
-            lessons = lessons.where(_draw("doc_id", 3) < rate)
-            models[learner] = _fit(taught[learner].union(lessons.select("label", learner)), array_to_vector(learner))
-
-    both = F.array(*[f"{view}_odds" for view in VIEWS])
-    for view in VIEWS:
-        sample, views = _log_odds(models[view], sample, view), _log_odds(models[view], views, view)
-    judge = _fit(sample.where("held_out"), array_to_vector(both))
-    scored = judge.transform(views.withColumn("features", array_to_vector(both)))
-    chance = lambda odds: 1 / (1 + F.exp(-odds))
-    quality = vector_to_array("probability")[1]
-    return scored.select("doc_id", *[chance(F.col(f"{view}_odds")).alias(f"{view}_score") for view in VIEWS],
-                         quality.alias("quality_score"), (quality >= threshold).alias("accepted"))
+            models[learner] = _fit(taught.select("label", learner).union(lessons.where(F.col("teacher") == teacher).select("label", learner)), array_to_vector(learner))
+
+    held_out = sample.where("held_out").select(F.col("label").cast("long"), *VIEWS).mapInArrow(view_odds(models), f"label long, {_ODDS}")
+    judge = _fit(held_out, array_to_vector(F.array(*VIEWS)))
+    scored = views.mapInArrow(view_scores(models, judge), "doc_id long, content_score double, metadata_score double, quality_score double")
+    return scored.withColumn("accepted", F.col("quality_score") >= threshold)

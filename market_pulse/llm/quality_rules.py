@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
@@ -13,7 +9,7 @@ from pyspark.sql import functions as F
 
 from market_pulse.llm.storage import staged
 from market_pulse.llm.text_statistics import COUNTS, FEATURES, counted
-from market_pulse.llm.trees import Trees, constant, flat_tree
+from market_pulse.llm.trees import Trees, constant, flat_tree, scored_rows, unexplained
 from market_pulse.session import scratch_dir
 
 #: Features of which more is never better: marks, repeated lines and repeated passages.
@@ -30,35 +26,12 @@ def train(labelled: DataFrame, rounds: int = 8, depth: int = 4, rate: float = 0.
     trees, directions = constant(0.0), {FEATURES.index(name): -1 for name in FALLING}
     learner = DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=5, weightCol="weight", seed=5)
     for number in range(rounds):
-        rest = labelled.select("features", F.col("label").cast("double")).mapInArrow(_unexplained(trees), "features array<double>, label double, weight double")
+        rest = labelled.select("features", F.col("label").cast("double")).mapInArrow(unexplained(trees), "features array<double>, label double, weight double")
         learner.fit(rest.withColumn("features", array_to_vector("features"))).save(f"{path}/{number}")
         trees += flat_tree(spark.read.parquet(f"{path}/{number}/data").toPandas(), rate, depth, directions)
     return trees
 
 
-def _rows(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["features"].flatten().to_numpy().reshape(-1, len(FEATURES))
-
-
-def _unexplained(trees: Trees):
-    """The step in log-odds that each labelled row asks for, with its weight."""
-    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chances = trees.chances(_rows(batch))
-            weights = np.maximum(chances * (1 - chances), 1e-3)
-            yield pa.RecordBatch.from_arrays([batch["features"], pa.array((batch["label"].to_numpy() - chances) / weights), pa.array(weights)], names=["features", "label", "weight"])
-
-    return steps
-
-
-def _scored(trees: Trees):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(trees.chances(_rows(batch)))], names=["doc_id", *COUNTS, "score"])
-
-    return score
-
-
 def judge_by_rules(documents: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, threshold: float = 0.5) -> DataFrame:
     """Every document's statistics, and whether the rules keep it.
 
@@ -82,6 +55,6 @@ def judge_by_rules(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     if sample.select("label").distinct().count() < 2:
         scored = statistics.drop("features").withColumn("score", F.lit(None).cast("double"))
     else:
-        scored = statistics.mapInArrow(_scored(train(sample)), f"{_COUNTED}, score double")
+        scored = statistics.mapInArrow(scored_rows(train(sample)), f"{_COUNTED}, score double")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return scored.select("doc_id", *COUNTS, failed.alias("base_failed"), "score", (~failed & (F.coalesce("score", F.lit(1.0)) >= threshold)).alias("kept"))

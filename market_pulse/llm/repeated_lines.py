@@ -1,174 +1,117 @@
-"""Passages that repeat across documents: three or more whole lines, or 50 or more words wherever lines end."""
+"""Passages that repeat across documents, found as windows of three lines in a row."""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import StringType
 
 from market_pulse.llm.storage import staged
-
-WINDOW = 3
-#: Words of the shortest passage that is cut wherever it stands. Its anchor is the least hash of ``SPREAD`` shorter runs in it.
-PASSAGE, SPREAD = 50, 32
-#: Scripts that set no spaces between words (Thai to Burmese, Khmer, kana, Han): each character counts as a word.
-UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
-WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
-HASHES = ArrayType(LongType())
-BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
-
-
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, starts: pd.Series) -> pd.Series:
-    """The texts without the lines that the windows at ``starts`` cover; null where nothing is to be cut."""
-    return pd.Series([None if text is None or begins is None else _cut(text, begins) for text, begins in zip(texts, starts)], dtype=object)
-
-
-def _cut(text: str, starts) -> str:
-    lines = text.split("\n")
-    filled = [i for i, line in enumerate(lines) if line.strip(" ")]
-    kept, end = [], 0
-    for start in sorted(starts):  # windows that touch merge to one cut
-        first, last = filled[start], filled[start + WINDOW - 1]
-        if first > end:
-            kept += lines[end:first]
-        end = max(end, last + 1)
-    return "\n".join(kept + lines[end:])
-
-
-def _run_hashes(words: np.ndarray, length: int, base: int) -> np.ndarray:
-    """The hash of every run of ``length`` words: a polynomial in ``base`` over their hashes, modulo 2**64."""
-    powers = lambda value: np.cumprod(np.full(len(words), value, np.uint64), dtype=np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(base), dtype=np.uint64)])
-    return (sums[length:] - sums[:-length]) * powers(pow(base, -1, 1 << 64))[: len(words) - length + 1]
-
-
-def _anchored(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a text's words, and the anchor of every run of ``PASSAGE`` words; equal runs have equal anchors."""
-    words = WORD.findall(text)
-    if len(words) < PASSAGE:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
-    least, step = _run_hashes(hashes, PASSAGE - SPREAD + 1, BASES[0]), 1
-    while step < SPREAD:
-        least, step = np.minimum(least[:-step], least[step:]), 2 * step
-    return hashes, least
-
-
-@F.pandas_udf(HASHES)
-def _anchors(texts: pd.Series) -> pd.Series:
-    """The anchors of each text, one for each stretch of neighbouring runs that share it, and more for a stretch that repeats itself."""
-    def of(text: str) -> np.ndarray:
-        least = _anchored(text)[1]
-        begins = np.flatnonzero(np.concatenate([np.ones(min(1, len(least)), bool), least[1:] != least[:-1]]))
-        lengths = np.diff(np.append(begins, len(least)))
-        return np.repeat(least[begins], -(-lengths // SPREAD)).view(np.int64)
-
-    return pd.Series([of(text) for text in texts], dtype=object)
-
-
-@F.pandas_udf(StructType().add("start", ArrayType(IntegerType())).add("a", HASHES).add("b", HASHES))
-def _passages(texts: pd.Series, anchors: pd.Series) -> pd.DataFrame:
-    """Places and hashes of the runs of ``PASSAGE`` words whose anchor is among ``anchors``."""
-    rows = []
-    for text, wanted in zip(texts, anchors):
-        if text is None or wanted is None:
-            rows.append((None, None, None))
-            continue
-        words, least = _anchored(text)
-        starts = np.flatnonzero(np.isin(least.view(np.int64), np.asarray(wanted, np.int64)))
-        if not len(starts):
-            rows.append((None, None, None))
-            continue
-        second = (words ^ (words >> np.uint64(31))) * np.uint64(BASES[0])
-        a, b = (_run_hashes(h, PASSAGE, base)[starts].view(np.int64) for h, base in zip((words, second), BASES))
-        rows.append((starts.astype(np.int32), a, b))
-    return pd.DataFrame(rows, columns=["start", "a", "b"], dtype=object)
-
-
-@F.pandas_udf(StringType())
-def _without_words(texts: pd.Series, starts: pd.Series) -> pd.Series:
-    """The texts without the runs of ``PASSAGE`` words at ``starts``."""
-    return pd.Series([text if text is None or begins is None else _cut_words(text, begins) for text, begins in zip(texts, starts)], dtype=object)
-
-
-def _cut_words(text: str, starts) -> str:
-    spans = [word.span() for word in WORD.finditer(text)]
+from market_pulse.llm.text_lines import line_windows, without_words
+
+#: Fewest words of a cut passage whose lines end by content. Every repeat of 50 words covers at least that many.
+LEAST_WORDS = 26
+#: Repeats of a passage that begins within so many words of its first place in the same text stay.
+APART = 50
+#: Size of the map of repeated hashes that every task gets. Where it fills up, more windows are compared, and none is missed.
+MAP_BITS = 1 << 26
+_BUCKET = 1 << 15
+
+
+def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [line_windows(text)[3] for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.empty(0, np.int64)]))], names=["a"])
+
+
+def _windows_in(seen: np.ndarray) -> Callable:
+    """The windows whose hash is on the map ``seen``, with their places."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns: list[list[np.ndarray]] = [[] for _ in range(6)]
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                starts, stops, by_feed, a, b = line_windows(text)
+                bit = a % MAP_BITS
+                hit = np.flatnonzero(seen[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+                for column, values in zip(columns, (np.full(len(starts), doc_id), starts.astype(np.int32), stops.astype(np.int32), by_feed, a, b)):
+                    column.append(values[hit])
+            if columns[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in columns], names=["doc_id", "start", "stop", "by_feed", "a", "b"])
+
+    return windows
+
+
+def _repeated_hashes(texts: DataFrame) -> np.ndarray:
+    """A map of all window hashes that occur more than once, of a fixed size."""
+    repeated = texts.select("text").mapInArrow(_window_hashes, "a long").groupBy("a").count().where("count > 1")
+    bit = F.pmod("a", F.lit(MAP_BITS)) + 1
+    buckets = repeated.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    seen = np.zeros((MAP_BITS // _BUCKET, _BUCKET // 8), np.uint8)
+    for row in buckets.toLocalIterator():
+        seen[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return seen.ravel()
+
+
+def merged_spans(windows: list) -> list[tuple[int, int]]:
+    """The spans of words that the windows (``start``, ``stop``, ``by_feed``) cover, without short ones of lines that end by content."""
+    spans: list[list[int]] = []
+    for by_feed in (False, True):
+        merged: list[list[int]] = []
+        for start, stop in sorted((w["start"], w["stop"]) for w in windows if w["by_feed"] == by_feed):
+            if merged and start <= merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], stop)
+            else:
+                merged.append([start, stop])
+        spans += [span for span in merged if by_feed or span[1] - span[0] >= LEAST_WORDS]
     cuts: list[list[int]] = []
-    for start in sorted(starts):  # runs that touch merge to one cut
+    for start, stop in sorted(spans):
         if cuts and start <= cuts[-1][1]:
-            cuts[-1][1] = start + PASSAGE
+            cuts[-1][1] = max(cuts[-1][1], stop)
         else:
-            cuts.append([start, start + PASSAGE])
-    kept, end = [], 0
-    for first, after in cuts:
-        left = text[spans[first - 1][1] : spans[first][0]] if first else ""
-        right = text[spans[after - 1][1] : spans[after][0]] if after < len(spans) else ""
-        kept.append(text[end : spans[first - 1][1]] if first else "")
-        if first and after < len(spans):  # of the two gaps around a cut, one with a line end stays
-            kept.append(max(left, right, key=lambda gap: gap.count("\n")))
-        end = spans[after][0] if after < len(spans) else len(text)
-    return "".join(kept) + text[end:]
-
+            cuts.append([start, stop])
+    return [tuple(cut) for cut in cuts]
 
-def _later_places(windows: DataFrame, apart: int = 1) -> DataFrame:
-    """For each document, the starts of the windows (``place``, ``a``, ``b``) that occur earlier, ``apart`` or more before in the same text."""
-    repeated = windows.groupBy("a", "b").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
-    later = (F.col("place.doc_id") != F.col("first.doc_id")) | (F.col("place.start") >= F.col("first.start") + apart)
-    return windows.join(repeated, ["a", "b"]).where(later).groupBy(F.col("place.doc_id").alias("id")).agg(F.collect_set("place.start").alias("starts"))
 
-
-def _repeated_anchors(texts: DataFrame) -> DataFrame:
-    """For each document, the anchors that occur more than once in all texts."""
-    anchors = staged(texts.select(F.col("doc_id").alias("id"), F.explode(_anchors("text")).alias("anchor")), "anchors")
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    return anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, windows: pd.Series) -> pd.Series:
+    """The texts without what their windows cover."""
+    return pd.Series([None if text is None else without_words(text, merged_spans(found)) for text, found in zip(texts, windows)], dtype=object)
 
 
 def drop_repeated_passages(documents: DataFrame) -> DataFrame:
-    """Cut every later occurrence of three lines in a row, and of 50 words in a row, that occur more than once.
+    """Cut every later occurrence of three lines in a row that occur more than once.
 
-    Lines end at line feeds; lines that are blank are passed over when lines are counted, and go with the passage
-    around them. Words are compared in what the cut of lines leaves, without regard to the space and line ends between
-    them, so a passage is found on one line, in the middle of a line or wrapped anew. The occurrence that stays is the
-    first in the document with the smallest ``doc_id``; words that repeat within 50 words of their first place stay too.
+    Lines end at line feeds. So that a passage is also found on one line, in the middle of a line or wrapped anew, lines
+    are formed a second time by content: they end at words picked by their hash, at most 12 words apart. Any 50 words that
+    repeat hold three such lines, and all but at most 12 words at either end are cut; of such lines, passages of fewer than
+    26 words stay. Lines are equal if their words are; lines without words are passed over when lines are counted, and go
+    with the passage around them. The occurrence that stays is the first in the document with the smallest ``doc_id``.
 
     Reads ``doc_id`` and ``text``; returns all columns and rows with the shorter ``text`` and a column ``cut_windows``
-    with the number of windows, of lines and of words, that were cut. Texts with fewer than three filled lines and fewer
-    than 50 words, null texts and rows without a ``doc_id`` stay as they are. Rows that repeat a ``doc_id`` count as one
-    document. A column ``cut_windows`` of the input is replaced.
+    with the number of repeated windows found in it. Texts with fewer than three lines of either kind, null texts and
+    rows without a ``doc_id`` stay as they are. Rows that repeat a ``doc_id`` count as one document. A column
+    ``cut_windows`` of the input is replaced.
 
-    Only hashes of windows are shuffled to find repeats, with partial counts first, so a passage that a third of all
-    documents share is one row from each task. Windows are compared by 128 bits. Runs of words are hashed only where
-    their anchor, one for about 16 words, occurs more than once; no repeated run is without such an anchor.
+    Texts are scanned twice: once to count hashes of windows, with partial counts first, and once for the places of
+    those that repeat. Texts are shuffled once, to meet their cuts.
     """
-    lines = F.filter(F.split("text", "\n", -1), lambda line: F.trim(line) != "")
-    hashed = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(WINDOW), line).alias("b")))
-    # The array of hashes is exploded with its two successors, so each row is a window of three lines.
-    texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    marks = texts.select("doc_id", hashed.alias("marks")).where(F.size("marks") >= WINDOW)
-    shifted = [F.slice("marks", k + 1, F.size("marks") - WINDOW + 1).alias(str(k)) for k in range(WINDOW)]
-    windows = marks.select("doc_id", F.posexplode(F.arrays_zip(*shifted)).alias("start", "lines")).select(
-        F.struct("doc_id", "start").alias("place"), F.xxhash64(*[f"lines.{k}.a" for k in range(WINDOW)]).alias("a"),
-        F.xxhash64(*[f"lines.{k}.b" for k in range(WINDOW)]).alias("b"))
-
-    # Each table of cuts is finished before texts move, and only texts with a run that may repeat are moved again.
-    cuts, anchors = staged(_later_places(windows), "line-cuts"), staged(_repeated_anchors(texts), "repeated-anchors")
+    texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    windows = texts.mapInArrow(_windows_in(_repeated_hashes(texts)), "doc_id long, start int, stop int, by_feed boolean, a long, b long")
+    windows = staged(windows, "windows")
+    first = F.min(F.struct("doc_id", "start"))
+    repeated = windows.groupBy("a", "b").agg(first.alias("first"), F.max(F.struct("doc_id", "start")).alias("last")).where("first != last").drop("last")
+    apart = F.when(F.col("by_feed"), 1).otherwise(APART)
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + apart)
+    cuts = windows.join(repeated, ["a", "b"]).where(later).groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("start", "stop", "by_feed")).alias("windows"))
+    cuts = staged(cuts, "cuts")
+
     row = documents.withColumn("cut_windows", F.lit(0))
-    whole = row.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    joined = whole.join(cuts, "id", "left").join(anchors, "id", "left")
-    text = F.coalesce(_without(F.when(F.col("starts").isNotNull(), F.col("row.text")), "starts"), "row.text")
-    shorter = joined.select("id", text.alias("new text"), F.coalesce(F.size("starts"), F.lit(0)).alias("new cuts"), "anchors", F.col("row").dropFields("text").alias("rest"))
-    shorter = staged(shorter.withColumn("runs", _passages(F.when(F.col("anchors").isNotNull(), F.col("new text")), "anchors")).drop("anchors"), "shorter")
-
-    runs = shorter.where("runs.start is not null").select("id", F.explode(F.arrays_zip("runs.start", "runs.a", "runs.b")).alias("run"))
-    runs = runs.select(F.struct(F.col("id").alias("doc_id"), "run.start").alias("place"), "run.a", "run.b")
-    some = shorter.where("runs.start is not null").join(_later_places(runs, PASSAGE), "id", "left")
-    some = some.withColumns({"new text": _without_words("new text", "starts"), "new cuts": F.col("new cuts") + F.coalesce(F.size("starts"), F.lit(0))})
-    done = shorter.where("runs.start is null").drop("runs").union(some.select(*shorter.drop("runs").columns))
-    new = {"doc_id": "id", "text": "new text", "cut_windows": "new cuts"}
-    return done.select(*[F.col(new.get(c, f"rest.`{c}`")).alias(c) for c in row.columns])
+    joined = row.select(F.col("doc_id").alias("id"), F.struct("*").alias("row")).join(cuts, "id", "left")
+    cut = F.col("windows").isNotNull() & F.col("row.text").isNotNull()
+    new = {"text": F.when(cut, _without(F.when(cut, F.col("row.text")), "windows")).otherwise(F.col("row.text")), "cut_windows": F.when(cut, F.size("windows")).otherwise(0)}
+    return joined.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in row.columns])

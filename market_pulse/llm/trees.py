@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 #: No leaf moves the log-odds by more than this.
 LARGEST_STEP = 3.0
@@ -69,3 +71,29 @@ def flat_tree(nodes: pd.DataFrame, rate: float, depth: int, directions: dict[int
             below, above = (low, high) if direction > 0 else (high, low)
             most[below], least[above] = between, between
     return Trees(np.zeros(1, np.int64), feature.astype(np.int64), threshold, left, right, rate * np.clip(means, least, most), depth)
+
+
+def _features(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
+
+
+def unexplained(trees: Trees) -> Callable:
+    """For batches of ``features`` and ``label``, the step in log-odds that each row still asks for, as ``label``, and its ``weight``."""
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                chances = trees.chances(_features(batch))
+                weights = np.maximum(chances * (1 - chances), 1e-3)
+                yield pa.RecordBatch.from_arrays([batch["features"], pa.array((batch["label"].to_numpy() - chances) / weights), pa.array(weights)], names=["features", "label", "weight"])
+
+    return steps
+
+
+def scored_rows(trees: Trees) -> Callable:
+    """Replace the last column, ``features``, by the chance that the trees give, as ``score``."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(trees.chances(_features(batch)))], names=[*batch.schema.names[:-1], "score"])
+
+    return score

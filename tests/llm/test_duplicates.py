@@ -70,10 +70,10 @@ def test_near_groups_equal_brute_force(spark):
 
 
 def test_later_passages_are_cut(spark):
-    texts = [(2, "intro\na\nb\n\nc\nd\nend"), (1, "a\nb\nc\nd"), (3, "a\nb"), (4, None), (5, "x\ny\nz\nx\ny\nz"), (None, "a\nb\nc"), (6, "")]
+    texts = [(2, "intro\na\nb\n\nc\nd\nend"), (1, "a\nb\nc\nd"), (3, "a\nb"), (4, None), (5, "x\ny\nz\nx\ny\nz"), (None, "a\nb\nc"), (6, ""), (7, "p\r\n\r\n\r\n\r\nq"), (8, "r\r\n\r\n\r\n\r\ns")]
     rows = drop_repeated_passages(table(spark, texts)).collect()
     assert rows[0].__fields__ == ["doc_id", "text", "kept", "component", "cut_windows"]
-    assert {r["doc_id"]: r["text"] for r in rows} == {1: "a\nb\nc\nd", 2: "intro\nend", 3: "a\nb", 4: None, 5: "x\ny\nz", None: "a\nb\nc", 6: ""}
+    assert {r["doc_id"]: r["text"] for r in rows} == {1: "a\nb\nc\nd", 2: "intro\nend", 3: "a\nb", 4: None, 5: "x\ny\nz", None: "a\nb\nc", 6: "", 7: "p\r\n\r\n\r\n\r\nq", 8: "r\r\n\r\n\r\n\r\ns"}
 
 
 def test_long_passages_are_cut_wherever_lines_end(spark):
@@ -83,14 +83,40 @@ def test_long_passages_are_cut_wherever_lines_end(spark):
         (1, join(own[0] + passage + own[1])),
         (2, f"{join(own[2])}\n{join(own[3][:9] + passage + own[3][9:])}\nend"),  # in the middle of a line
         (3, f"{join(own[4])}\n{join(passage[:20])}\n{join(passage[20:])}\nend"),  # on two lines
-        (4, join(own[5] + passage[:49])),  # one word too few
+        (4, join(own[5] + passage[:25])),  # too short
         (5, "\u6587" + "".join(map(chr, range(0x4E00, 0x4E40)))),
         (6, "\u5b57" + "".join(map(chr, range(0x4E00, 0x4E40)))),  # no spaces between words
         (7, join(["same"] * 120)),
     ]
     got = {r["doc_id"]: r["text"] for r in drop_repeated_passages(table(spark, texts)).collect()}
-    changed = {2: f"{join(own[2])}\n{join(own[3])}\nend", 3: f"{join(own[4])}\nend", 6: "\u5b57", 7: join(["same"] * 50)}
-    assert got == dict(texts) | changed
+    assert all(got[i] == text for i, text in texts if i in (1, 4, 5))
+    for i, before in ((2, own[2] + own[3][:9]), (3, own[4])):  # all own words stay, and at most 12 of the passage at either end
+        left = got[i].split()
+        rest = left[len(before) : -1 - len(own[3][9:]) if i == 2 else -1]
+        assert left[: len(before)] == before and left[-1] == "end" and (i == 3 or left[-32:-1] == own[3][9:])
+        cut = next(n for n in range(len(rest) + 1) if rest[:n] == passage[:n] and rest[n:] == passage[len(passage) - len(rest) + n :])
+        assert cut <= 12 and len(rest) - cut <= 12
+    assert got[6][0] == "\u5b57" and len(got[6]) <= 1 + 24 and 50 <= len(got[7].split()) <= 50 + 12
+
+
+def test_no_fifty_words_are_left_in_two_documents(spark):
+    draw, pool = random.Random(8), [words(200 + i, draw_length) for i, draw_length in enumerate((50, 51, 60, 90, 140))]
+    texts = []
+    for i in range(60):
+        parts = [words(1000 + 9 * i + k, draw.randint(0, 40)) for k in range(4)]
+        for k in range(3):
+            shared = draw.choice(pool)
+            cut = draw.randint(0, len(shared) - 50)
+            parts[k] += shared[cut : cut + draw.randint(50, 140)]
+        texts.append((i, "".join(word + draw.choice("   \n") for part in parts for word in part)))
+    got = {r["doc_id"]: r["text"].split() for r in drop_repeated_passages(table(spark, texts)).collect()}
+    owner = {}
+    for i in sorted(got):
+        for at in range(len(got[i]) - 49):
+            assert owner.setdefault(tuple(got[i][at : at + 50]), i) == i
+    own = {word for i in range(60) for k in range(4) for word in words(1000 + 9 * i + k, 40)} - {word for shared in pool for word in shared}
+    for i, text in texts:  # nothing but shared words is cut
+        assert [word for word in text.split() if word in own] == [word for word in got[i] if word in own]
 
 
 def test_empty_tables(spark):
