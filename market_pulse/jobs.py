@@ -19,7 +19,7 @@ from market_pulse import schemas
 from market_pulse.functions.text import clean_text
 from market_pulse.operators import quality
 from market_pulse.plans import bronze as bronze_plan
-from market_pulse.plans import checks, extract, freshness, gold, incremental, silver
+from market_pulse.plans import checks, extract, freshness, gold, incremental, learned_sentiment, silver
 from market_pulse.session import materialize, scratch_dir, use_utc
 from market_pulse.sources import landing
 from market_pulse.sources.tables import read_table
@@ -400,6 +400,11 @@ def failed_units(spark: SparkSession, d: str) -> DataFrame:
     return extract.failed_units(_requests(spark, d, schemas.MARKETS, schemas.NEWS, schemas.POSTS))
 
 
+def skipped_payload_items(spark: SparkSession, d: str) -> DataFrame:
+    """Single items that extraction passes over inside otherwise healthy responses, with the reason."""
+    return extract.skipped_items(_requests(spark, d, *schemas.SOURCES))
+
+
 def clean_html_text(spark: SparkSession, d: str) -> DataFrame:
     """Raw HTML pages reduced to plain text."""
     return _t(spark, d, "pages").select("page_id", clean_text(F.col("html")).alias("text"))
@@ -430,6 +435,16 @@ def news_price_reaction(spark: SparkSession, d: str) -> DataFrame:
     return gold.news_price_reaction(silver.articles(_t(spark, d, "news_articles")), silver.snapshots(_t(spark, d, "coin_markets")))
 
 
+def price_tuned_sentiment(spark: SparkSession, d: str, split_at: dt.datetime | None = None, folder: str | None = None) -> DataFrame:
+    """The whole news history scored by a model that learnt from price reactions.
+
+    The model, and a report on how often it and the stored scores agree with later prices, are kept in ``folder``.
+    ``learned_sentiment.load_scorer`` reads the model to score new articles without training.
+    """
+    articles = silver.articles(_t(spark, d, "news_articles"))
+    return learned_sentiment.retuned(articles, silver.snapshots(_t(spark, d, "coin_markets")), folder or scratch_dir(spark, "scorer"), split_at)
+
+
 def market_overview(spark: SparkSession, d: str) -> DataFrame:
     """Per day, the whole market's value, breadth, news and forum activity."""
     return gold.market_overview(*_silver(spark, d))

@@ -94,7 +94,7 @@ def coin_universe(reqs: DataFrame, n: int = TOP_COINS) -> DataFrame:
 
 def feed_entries(reqs: DataFrame) -> DataFrame:
     """Entries of every readable feed document (see ``sources.payloads.feed_entries``)."""
-    return pl.feed_entries(pl.feed_documents(reqs))
+    return pl.feed_entries(pl.feed_documents(reqs)).drop("page_no")
 
 
 def feed_dates(entries: DataFrame) -> DataFrame:
@@ -284,6 +284,29 @@ def failed_units(reqs: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     return mf.unionByName(r)
 
 
+def skipped_items(reqs: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Items that extraction passes over inside healthy responses: ``run_id, source, unit, page_no, position, reason``.
+
+    ``position`` counts from 1 over all items of the body. Market elements and
+    listed posts can be 'not_object', posts also have 'no_id', and feed entries
+    'no_title' (once cleaned) or 'no_link'. Units that are dropped as a whole
+    (see ``failed_units``) have no rows.
+    """
+    columns = ["run_id", "source", "unit", "page_no", F.col("position").cast("int").alias("position"), "reason"]
+    markets = pl.market_elements(reqs).filter("not is_object").select(
+        "run_id", F.lit("coingecko").alias("source"), "unit", "page_no", (F.col("pos") + 1).alias("position"), F.lit("not_object").alias("reason"))
+    entries = pl.feed_entries(pl.feed_documents(reqs)).withColumns(_clean_columns(SUMMARY_CHARS)).filter(~_kept())
+    news = entries.select(
+        "run_id", F.lit("news").alias("source"), F.col("feed").alias("unit"), "page_no", F.col("entry_no").alias("position"),
+        F.when(F.col("_title") == "", "no_title").otherwise("no_link").alias("reason"))
+    pages = _chains(reqs, max_pages).filter(F.col("reason").isNull() & F.col("in_chain")).drop("reason")
+    posts = pages.select("run_id", "coin_id", "page_no", F.posexplode("children").alias("pos", "c")).select(
+        "run_id", F.lit("reddit").alias("source"), F.col("coin_id").alias("unit"), "page_no", (F.col("pos") + 1).alias("position"),
+        F.when(~F.col("c.is_object"), "not_object").when(F.coalesce("c.data.id", F.lit("")) == "", "no_id").alias("reason"))
+    found = markets.unionByName(news).unionByName(posts.filter(F.col("reason").isNotNull())).select(*columns)
+    return found.join(failed_units(reqs, max_pages).select("run_id", "source", "unit"), ["run_id", "source", "unit"], "left_anti").select(*found.columns)
+
+
 def extract_report(reqs: DataFrame, lines: DataFrame) -> DataFrame:
     """``run_id, source, rows, failed`` for every run of the requests and each source, given the landing ``lines``.
 

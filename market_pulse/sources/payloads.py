@@ -7,6 +7,8 @@ Bodies are parsed with Spark's JSON and XML readers under fixed schemas.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,18 +65,28 @@ def latest_requests(payloads: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- markets
 
-def market_objects(requests: DataFrame) -> DataFrame:
-    """Objects of usable market responses: status 200 and a JSON array body.
+def market_elements(requests: DataFrame) -> DataFrame:
+    """Elements of usable market responses (status 200 and a JSON array): ``run_id, unit, page_no, pos, e`` and ``is_object``.
 
-    One row per array element that is an object: ``run_id``, ``pos`` (0-based
-    in the body) and the market fields; missing fields and mistyped numbers
-    are null. Other elements are passed over.
+    ``pos`` counts from 0 over all elements of the body.
     """
     usable = requests.filter(
         (F.col("source") == "coingecko") & (F.col("status") == 200) & is_json_array(F.col("body"))
     )
-    elements = usable.select("run_id", F.posexplode(F.from_json("body", "ARRAY<VARIANT>", STRICT_JSON_OPTIONS)).alias("pos", "e"))
-    objects = elements.filter(F.schema_of_variant("e").startswith("OBJECT"))
+    elements = usable.select("run_id", "unit", "page_no", F.posexplode(F.from_json("body", "ARRAY<VARIANT>", STRICT_JSON_OPTIONS)).alias("pos", "e"))
+    return elements.withColumn("is_object", _is_object(F.col("e")))
+
+
+def _is_object(e: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False))
+
+
+def market_objects(requests: DataFrame) -> DataFrame:
+    """Objects of usable market responses: ``run_id``, ``pos`` and the market fields.
+
+    Missing fields and mistyped numbers are null. Elements that are no objects are passed over.
+    """
+    objects = market_elements(requests).filter("is_object")
     return objects.select("run_id", "pos", _typed(F.col("e"), MARKET_FIELDS).alias("o")).select("run_id", "pos", "o.*")
 
 
@@ -88,8 +100,8 @@ def runs_with_markets(requests: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- feeds
 
-def escape_bare_ampersands(body: Column) -> Column:
-    """Rewrite '&' that starts no character reference as '&amp;', outside CDATA.
+def outside_cdata(body: Column, esc: Callable[[Column], Column]) -> Column:
+    """Rewrite an XML document with ``esc``, but not its CDATA.
 
     The body is split at CDATA openers; in every piece the CDATA content (up
     to the first ']]>') is kept verbatim and only the rest is rewritten.
@@ -97,9 +109,6 @@ def escape_bare_ampersands(body: Column) -> Column:
     parts = F.split(body, r"<!\[CDATA\[", -1)
 
     def fix(piece: Column, i: Column) -> Column:
-        def esc(c: Column) -> Column:
-            return F.regexp_replace(c, _BARE_AMP, "&amp;")
-
         has_end = F.instr(piece, "]]>") > 0
         inside = F.substring_index(piece, "]]>", 1)
         rest = F.substring(piece, F.length(inside) + 4, 1 << 30)
@@ -109,6 +118,19 @@ def escape_bare_ampersands(body: Column) -> Column:
     return F.array_join(F.transform(parts, fix), "<![CDATA[")
 
 
+def escape_bare_ampersands(body: Column) -> Column:
+    """Rewrite '&' that starts no character reference as '&amp;', outside CDATA."""
+    return outside_cdata(body, lambda text: F.regexp_replace(text, _BARE_AMP, "&amp;"))
+
+
+def without_atom_prefix(xml: Column, root: Column) -> Column:
+    """An Atom document whose elements carry a prefix, such as ``<a:feed>``, without it; other documents as they are."""
+    prefix = F.regexp_extract(root, r"^([^:]+):feed$", 1)
+    bound = F.regexp_like(xml, F.concat(F.lit(r"\sxmlns:\Q"), prefix, F.lit(r"\E\s*=\s*[\"']http://www\.w3\.org/2005/Atom[\"']")))
+    tag = F.concat(F.lit(r"(</?)\Q"), prefix, F.lit(r"\E:"))
+    return F.when((prefix != "") & bound, outside_cdata(xml, lambda text: F.regexp_replace(text, tag, F.lit("$1")))).otherwise(xml)
+
+
 def feed_documents(requests: DataFrame) -> DataFrame:
     """News responses with their parse outcome.
 
@@ -120,9 +142,9 @@ def feed_documents(requests: DataFrame) -> DataFrame:
     news = requests.filter(F.col("source") == "news")
     body = escape_bare_ampersands(F.col("body"))
     root = F.regexp_extract(F.col("body"), _ROOT_PATTERN, 1)
-    docs = news.select(
-        "run_id", F.col("unit").alias("feed"), "page_no", "status", body.alias("xml"), root.alias("root"),
-    )
+    docs = news.select("run_id", F.col("unit").alias("feed"), "page_no", "status", body.alias("xml"), root.alias("root"))
+    plain = without_atom_prefix(F.col("xml"), F.col("root"))
+    docs = docs.select("run_id", "feed", "page_no", "status", plain.alias("xml"), F.when(plain != F.col("xml"), "feed").otherwise(F.col("root")).alias("root"))
     ok200 = (F.col("status") == 200) & F.col("xml").isNotNull()
     docs = docs.select(
         "*",
@@ -141,7 +163,7 @@ def feed_documents(requests: DataFrame) -> DataFrame:
 def feed_entries(docs: DataFrame) -> DataFrame:
     """One row per RSS item or Atom entry of readable documents, in document order.
 
-    Columns: ``run_id, feed, entry_no`` (1-based), ``title, link, summary,
+    Columns: ``run_id, feed, page_no, entry_no`` (1-based), ``title, link, summary,
     published, updated``: element text after XML decoding, CDATA as is, not
     trimmed; absent elements are null. An Atom link is the href of the first
     link whose rel is 'alternate' or absent.
@@ -163,8 +185,8 @@ def feed_entries(docs: DataFrame) -> DataFrame:
             e["summary"].alias("summary"), e["published"].alias("published"), e["updated"].alias("updated"),
         ),
     ))
-    return readable.select("run_id", "feed", F.posexplode(items).alias("pos", "e")).select(
-        "run_id", "feed", (F.col("pos") + 1).cast("int").alias("entry_no"),
+    return readable.select("run_id", "feed", "page_no", F.posexplode(items).alias("pos", "e")).select(
+        "run_id", "feed", "page_no", (F.col("pos") + 1).cast("int").alias("entry_no"),
         "e.title", "e.link", "e.summary", "e.published", "e.updated",
     )
 
@@ -176,7 +198,12 @@ def listing_pages(requests: DataFrame) -> DataFrame:
     reddit = requests.filter(F.col("source") == "reddit")
     parsed = F.from_json(F.col("body"), LISTING_DDL, STRICT_JSON_OPTIONS)
     is_obj = is_json_object(F.col("body"))
-    children = F.transform(parsed["data"]["children"], lambda c: F.struct(_typed(F.try_variant_get(c, "$.data", "variant"), POST_FIELDS).alias("data")))
+
+    def child(c: Column) -> Column:
+        data = F.try_variant_get(c, "$.data", "variant")
+        return F.struct(_typed(data, POST_FIELDS).alias("data"), (_is_object(c) & _is_object(data)).alias("is_object"))
+
+    children = F.transform(parsed["data"]["children"], child)
     after = parsed["data"]["after"]
     return reddit.select(
         "run_id", F.col("unit").alias("coin_id"), "page_no", "status",
