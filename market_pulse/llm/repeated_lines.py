@@ -21,36 +21,44 @@ APART = 50
 #: Size of the map of repeated hashes that every task gets. Where it fills up, more windows are compared, and none is missed.
 MAP_BITS = 1 << 26
 _BUCKET = 1 << 15
+#: Windows that occur more often than this are compared in so many shares, each in a task of its own.
+FREQUENT, SHARES = 1000, 64
+_TEXTS = 30
 
 
-def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Rows with their texts, a few at a time, which keeps numpy's arrays in the processor's cache."""
     for batch in batches:
-        found = [line_windows(text)[3] for text in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.empty(0, np.int64)]))], names=["a"])
+        for at in range(0, batch.num_rows, _TEXTS):
+            part = batch.slice(at, _TEXTS)
+            yield part, part["text"].to_pylist()
+
+
+def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, texts in _parts(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(line_windows(texts).a)], names=["a"])
 
 
-def _windows_in(seen: np.ndarray) -> Callable:
-    """The windows whose hash is on the map ``seen``, with their places."""
+def _windows_in(repeated: np.ndarray, frequent: np.ndarray) -> Callable:
+    """The windows whose hash is on the map ``repeated``, with their places, and a ``share`` from 1 for those on the map ``frequent``."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns: list[list[np.ndarray]] = [[] for _ in range(6)]
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                starts, stops, by_feed, a, b = line_windows(text)
-                bit = a % MAP_BITS
-                hit = np.flatnonzero(seen[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-                for column, values in zip(columns, (np.full(len(starts), doc_id), starts.astype(np.int32), stops.astype(np.int32), by_feed, a, b)):
-                    column.append(values[hit])
-            if columns[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in columns], names=["doc_id", "start", "stop", "by_feed", "a", "b"])
+        for part, texts in _parts(batches):
+            found = line_windows(texts)
+            bit = found.a % MAP_BITS
+            on = lambda seen, at: seen[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            hit = np.flatnonzero(on(repeated, bit))
+            doc_id = part["doc_id"].to_numpy()[found.text[hit]]
+            share = np.where(on(frequent, bit[hit]), 1 + doc_id % SHARES, 0).astype(np.int32)
+            columns = [doc_id, share, *[values[hit] for values in (found.start, found.stop, found.by_feed, found.a, found.b)]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["doc_id", "share", "start", "stop", "by_feed", "a", "b"])
 
     return windows
 
 
-def _repeated_hashes(texts: DataFrame) -> np.ndarray:
-    """A map of all window hashes that occur more than once, of a fixed size."""
-    repeated = texts.select("text").mapInArrow(_window_hashes, "a long").groupBy("a").count().where("count > 1")
+def _map_of(hashes: DataFrame) -> np.ndarray:
+    """A map of fixed size with a bit for each hash ``a``."""
     bit = F.pmod("a", F.lit(MAP_BITS)) + 1
-    buckets = repeated.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    buckets = hashes.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     seen = np.zeros((MAP_BITS // _BUCKET, _BUCKET // 8), np.uint8)
     for row in buckets.toLocalIterator():
         seen[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
@@ -101,13 +109,15 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     those that repeat. Texts are shuffled once, to meet their cuts.
     """
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    windows = texts.mapInArrow(_windows_in(_repeated_hashes(texts)), "doc_id long, start int, stop int, by_feed boolean, a long, b long")
-    windows = staged(windows, "windows")
-    first = F.min(F.struct("doc_id", "start"))
-    repeated = windows.groupBy("a", "b").agg(first.alias("first"), F.max(F.struct("doc_id", "start")).alias("last")).where("first != last").drop("last")
+    counts = staged(texts.select("text").mapInArrow(_window_hashes, "a long").groupBy("a").count().where("count > 1"), "counts")
+    windows = staged(texts.mapInArrow(_windows_in(_map_of(counts), _map_of(counts.where(F.col("count") > FREQUENT))),
+                                      "doc_id long, share int, start int, stop int, by_feed boolean, a long, b long"), "windows")
+    place = F.struct("doc_id", "start")
+    repeated = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.max("share").alias("shares")).where("first != last")
+    repeated = repeated.select("a", "b", "first", F.explode(F.when(F.col("shares") > 0, F.sequence(F.lit(1), F.lit(SHARES))).otherwise(F.array(F.lit(0)))).alias("share"))
     apart = F.when(F.col("by_feed"), 1).otherwise(APART)
     later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + apart)
-    cuts = windows.join(repeated, ["a", "b"]).where(later).groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("start", "stop", "by_feed")).alias("windows"))
+    cuts = windows.join(repeated, ["a", "b", "share"]).where(later).groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("start", "stop", "by_feed")).alias("windows"))
     cuts = staged(cuts, "cuts")
 
     row = documents.withColumn("cut_windows", F.lit(0))

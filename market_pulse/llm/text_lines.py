@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from market_pulse.llm.shingles import _power_tables as power_tables
 from market_pulse.llm.shingles import mix
@@ -44,33 +47,47 @@ class Words:
         return len(self.begins)
 
 
-def ends_by_content(hashes: np.ndarray) -> np.ndarray:
-    """The words with the least hash of ``REACH`` in a row; equal passages have them in equal places, at most ``REACH`` apart."""
-    if len(hashes) < REACH:
-        return np.empty(0, np.int64)
-    rows = np.lib.stride_tricks.sliding_window_view(hashes, REACH)
-    return np.unique(rows.argmin(axis=1) + np.arange(len(rows)))
+@dataclass
+class Windows:
+    """Windows of three lines in several texts, as columns: the text's number, first word, word after the last, whether lines end at line feeds, and two hashes."""
+
+    text: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    by_feed: np.ndarray
+    a: np.ndarray
+    b: np.ndarray
 
 
-def line_windows(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of three lines: first word, word after the last, whether lines end at line feeds, and two hashes.
+def line_windows(texts: list[str]) -> Windows:
+    """All windows of three lines in each text. Words are numbered in every text anew.
 
     Lines end at line feeds, and those without words are passed over. A second set of windows has lines that end by
-    content, so that a passage has the same lines wherever it stands and however it is wrapped.
+    content, so that a passage has the same lines wherever it stands and however it is wrapped: a line begins with the
+    word with the least hash of every ``REACH`` words in a row. Equal passages have these words in equal places.
     """
-    words = Words(text)
+    words = Words("\n".join(texts))
     count = len(words)
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    text = np.searchsorted(text_ends, words.begins, side="right")
     real = np.append(np.flatnonzero(np.diff(words.lines, prepend=-1)), count) if count else np.empty(0, np.int64)
-    found = ends_by_content(words.hashes)
-    starts = np.concatenate((real[:-WINDOW], found[:-WINDOW]))
-    stops = np.concatenate((real[WINDOW:], found[WINDOW:]))
+    found = np.empty(0, np.int64)
+    if count >= REACH:
+        least = sliding_window_view(words.hashes, REACH).argmin(axis=1) + np.arange(count - REACH + 1)
+        least = least[text[: count - REACH + 1] == text[REACH - 1 :]]
+        found = least[np.diff(least, prepend=-1) != 0]
+    starts, stops = np.concatenate((real[:-WINDOW], found[:-WINDOW])), np.concatenate((real[WINDOW:], found[WINDOW:]))
     by_feed = np.arange(len(starts)) < max(0, len(real) - WINDOW)
+    within = text[starts] == text[stops - 1]
+    starts, stops, by_feed = starts[within], stops[within], by_feed[within]
     forward, backward = power_tables(count + 1)
     hashes = []
-    for values in (words.hashes, mix(words.hashes + np.uint64(1))):
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * forward[:count], dtype=np.uint64)))
-        hashes.append(mix((sums[stops] - sums[starts]) * backward[starts] + by_feed.astype(np.uint64)).view(np.int64))
-    return starts, stops, by_feed, *hashes
+    for values in (words.hashes, words.hashes * (words.hashes | np.uint64(1))):
+        sums = np.zeros(count + 1, np.uint64)
+        np.cumsum(values * forward[:count], out=sums[1:])
+        hashes.append(mix((sums[stops] - sums[starts]) * backward[starts] + by_feed).view(np.int64))
+    first_words = np.searchsorted(text, np.arange(len(texts)))[text[starts]]
+    return Windows(text[starts], (starts - first_words).astype(np.int32), (stops - first_words).astype(np.int32), by_feed, *hashes)
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:
