@@ -26,6 +26,8 @@ from market_pulse.sources.tables import read_table
 #: The sample takes this share of all tokens, which leaves room to thin out what is over-represented; the shares of sources,
 #: languages and topics move from their own (power 1) towards equal ones (power 0).
 MIX_SHARE, MIX_POWER = 0.9, 0.85
+#: Share of a text that must be left once its repeated passages are cut.
+LEAST_LEFT = 0.2
 
 
 def _columns(docs: DataFrame) -> list[Column]:
@@ -43,11 +45,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut repeated passages; drop documents of which nothing is left, and count the characters of the others anew.
+    """Cut repeated passages, and count the characters of shorter texts anew.
 
-    Texts in which nothing repeats, null and empty ones included, stay as they are.
+    Documents of which less than a fifth is left were copies of others, and go. Texts in which nothing repeats, null and
+    empty ones included, stay as they are.
     """
-    cut = drop_repeated_passages(docs).where("cut_windows = 0 or trim(text) != ''")
+    cut = drop_repeated_passages(docs.withColumn("chars before", F.length("text"))).where(F.expr(f"cut_windows = 0 or length(trim(text)) >= {LEAST_LEFT} * `chars before`"))
     n_chars = F.when(F.col("cut_windows") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return cut.withColumn("n_chars", n_chars).select(*_columns(docs))
 

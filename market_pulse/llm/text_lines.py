@@ -70,12 +70,12 @@ def line_windows(texts: list[str]) -> Windows:
     count = len(words)
     text_ends = np.cumsum([len(text) + 1 for text in texts])
     text = np.searchsorted(text_ends, words.begins, side="right")
-    real = np.append(np.flatnonzero(np.diff(words.lines, prepend=-1)), count) if count else np.empty(0, np.int64)
-    found = np.empty(0, np.int64)
+    real = np.append(np.flatnonzero(np.diff(words.lines, prepend=-1)), count)
+    found = np.append(np.flatnonzero(np.diff(text, prepend=-1)), count)  # a text's first line begins with it, and its last ends with it
     if count >= REACH:
         least = sliding_window_view(words.hashes, REACH).argmin(axis=1) + np.arange(count - REACH + 1)
         least = least[text[: count - REACH + 1] == text[REACH - 1 :]]
-        found = least[np.diff(least, prepend=-1) != 0]
+        found = np.union1d(found, least)
     starts, stops = np.concatenate((real[:-WINDOW], found[:-WINDOW])), np.concatenate((real[WINDOW:], found[WINDOW:]))
     by_feed = np.arange(len(starts)) < max(0, len(real) - WINDOW)
     within = text[starts] == text[stops - 1]

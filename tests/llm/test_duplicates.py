@@ -96,7 +96,7 @@ def test_long_passages_are_cut_wherever_lines_end(spark):
         assert left[: len(before)] == before and left[-1] == "end" and (i == 3 or left[-32:-1] == own[3][9:])
         cut = next(n for n in range(len(rest) + 1) if rest[:n] == passage[:n] and rest[n:] == passage[len(passage) - len(rest) + n :])
         assert cut <= 12 and len(rest) - cut <= 12
-    assert got[6][0] == "\u5b57" and len(got[6]) <= 1 + 24 and 50 <= len(got[7].split()) <= 50 + 12
+    assert got[6][0] == "\u5b57" and len(got[6]) <= 1 + 12 and 50 <= len(got[7].split()) <= 50 + 12
 
 
 def test_no_fifty_words_are_left_in_two_documents(spark):
