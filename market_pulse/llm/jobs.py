@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_pulse.llm import (
-    exact_duplicates, fill_in_middle, mixing, near_duplicates, neighbours, packing, quality, quality_rules, repeated_lines, token_counts, warc,
+    exact_duplicates, fill_in_middle, mixing, near_duplicates, neighbours, packing, quality, quality_rules, repeated_lines, secrets, token_counts,
+    warc,
 )
 from market_pulse.session import scratch_dir
 from market_pulse.sources.tables import read_table
@@ -57,6 +58,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_lines.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
 
 
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate for a secret in the documents, judged by a forest that learnt from reviewed findings."""
+    return secrets.find_secrets(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "secret_findings"))
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are sampled for a mix with more even shares of sources, languages and topics."""
     return mixing.mix_documents(read_table(spark, tables_dir, "documents"))

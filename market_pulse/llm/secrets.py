@@ -12,22 +12,29 @@ from pyspark.sql import functions as F
 from market_pulse.llm.storage import staged
 
 #: A word that names a secret, with what stands between it and the value.
-NAMED = r"(?i:(?<!\w)[\w.\-]{0,60}?(?:passw(?:or)?d|pwd|passphrase|secret|token|credential|(?:api|access|secret|private)key|(?<![a-z])key)s?(?![\w\-])[\"']?(?:\s{0,3}(?:[:=]{1,2}>?|is\s)\s{0,3}|\s{1,3}))"
+NAMED = r"(?i:(?<!\w)[\w.\-]{0,60}?(?:passw(?:or)?d|pwd|passphrase|passwort|kennwort|contrase[ñn]a|mot de passe|secret|token|credential|(?:api|access|secret|private)key|(?<![a-z])key)s?(?![\w\-])[\"']?(?:\s{0,3}(?:[:=]{1,2}>?|(?:is|ist|est|es)\s)\s{0,3}|\s{1,3}))"
 #: What follows such a word: all between quotes, or all up to a space, the next field of an address or closing marks.
 VALUE = r"""(?:"[^"\n]+(?=")|'[^'\n]+(?=')|(?:(?!&\w+=)[^\s"'])+(?<![,;.)\]}]))"""
 #: Elsewhere, 16 or more letters, digits and marks of encoded values, with a digit or a capital after the first character.
 ENCODED = r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*+[0-9]|[A-Za-z0-9_+/\-]+?[A-Z])[A-Za-z0-9_+/\-]{16,}+={0,2}"
-CANDIDATE = f"{NAMED}{VALUE}|{ENCODED}"
+#: Also 8 or more characters up to a space that mix small letters, capitals, digits and marks, as chosen passwords do.
+MIXED = r"""(?<!\S)(?=\S{0,64}[0-9])(?=\S{0,64}[A-Z])(?=\S{0,64}[!#$%&*?@^_.~])(?=\S{0,64}[a-z])[^\s"'<>]{8,64}(?<![,;.)\]}])"""
+CANDIDATE = f"{NAMED}{VALUE}|{ENCODED}|{MIXED}"
 #: Up to three words and the start of a fourth before a candidate, within so many characters.
 CONTEXT, CONTEXT_CHARS = r"(?:\S+\s+){0,3}\S*$", 160
 
 NUMBERS = ["length", "transitions", "digits", "dictionary_share", "slashes", "in_address", "assigned"]
 
 
-def corpus_dictionary(texts: DataFrame, least_texts: int = 20) -> DataFrame:
-    """Words of three or more letters that occur in at least ``least_texts`` texts of ``text``, in lower case."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    return texts.select(F.explode(words).alias("word")).where(F.length("word").between(3, 20)).groupBy("word").count().where(F.col("count") >= least_texts).select("word")
+def corpus_dictionary(texts: DataFrame, least_share: float = 0.002) -> DataFrame:
+    """Words of three or more letters that occur in the given share of all texts, two at least; in lower case.
+
+    Letters of a word with digits, such as an encoded key, don't count as words.
+    """
+    plain = F.regexp_replace(F.lower("text"), r"\b\p{L}*+[0-9]\w*", " ")
+    words = texts.select(F.explode(F.array_distinct(F.split(plain, r"[^\p{L}]+"))).alias("word")).where(F.length("word").between(3, 60)).groupBy("word").count()
+    least = max(2.0, least_share * texts.count())
+    return words.where(F.col("count") >= least).select("word")
 
 
 def candidates(documents: DataFrame) -> DataFrame:
@@ -59,25 +66,34 @@ def describe(found: DataFrame, dictionary: DataFrame) -> DataFrame:
     }).drop("covered")
 
 
-def train(labelled: DataFrame, dictionary: DataFrame, trees: int = 40, depth: int = 8) -> PipelineModel:
-    """Fit the forest on labelled findings: texts (``doc_id``, ``text``) whose candidates are all secrets or all not (``is_secret``)."""
-    rows = describe(candidates(labelled), dictionary).join(labelled.select("doc_id", F.col("is_secret").cast("double").alias("label")), "doc_id")
+def train(findings: DataFrame, dictionary: DataFrame, trees: int = 40, depth: int = 8) -> PipelineModel | None:
+    """Fit the forest on reviewed findings: ``value``, the ``text`` around it, and ``is_secret``. None without both kinds."""
+    reviewed = findings.where("is_secret is not null and value != '' and contains(text, value)").select("text", "value", "is_secret").distinct()
+    before = F.right(F.expr("substring_index(text, value, 1)"), F.lit(CONTEXT_CHARS))
+    rows = describe(reviewed.select(F.col("value").alias("candidate"), F.regexp_extract(before, CONTEXT, 0).alias("context"), F.col("is_secret").cast("double").alias("label")), dictionary)
+    rows = staged(rows, "findings")
+    if rows.select("label").distinct().count() < 2:
+        return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, featureSubsetStrategy="onethird")
     return Pipeline(stages=[HashingTF(inputCol="neighbours", outputCol="words", numFeatures=128, binary=True),
-                            VectorAssembler(inputCols=[*NUMBERS, "words"], outputCol="features"), forest]).fit(staged(rows, "findings"))
+                            VectorAssembler(inputCols=[*NUMBERS, "words"], outputCol="features"), forest]).fit(rows)
 
 
-def find_secrets(documents: DataFrame, labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
+def find_secrets(documents: DataFrame, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Every candidate of the whole texts, with the forest's judgement.
 
-    Reads ``doc_id`` and ``text`` of both tables, and ``is_secret`` of ``labelled``. Returns ``doc_id``, ``position`` (the number
-    of the candidate in its text, from 0), ``candidate``, ``score`` (the share of the forest's votes for a secret) and ``is_secret``
-    (a score of at least ``threshold``). Texts without candidates, null and empty ones give no rows. Rows that repeat a ``doc_id``
-    or have none each give their own. Other columns are not read. ``labelled`` must hold findings of both kinds.
+    Reads ``doc_id`` and ``text`` of the documents, and ``text``, ``value`` and ``is_secret`` of reviewed ``findings``. Returns
+    ``doc_id``, ``position`` (the number of the candidate in its text, from 0), ``candidate``, ``score`` (the share of the forest's
+    votes for a secret) and ``is_secret`` (a score of at least ``threshold``). Texts without candidates, null and empty ones
+    give no rows. Rows that repeat a ``doc_id`` or have none each give their own. Other columns are not read. Findings that
+    are not reviewed teach nothing; unless there are both secrets and others, score and judgement are null.
 
-    The dictionary is counted over all documents. Candidates are few beside the text, and only they are shuffled.
+    The dictionary is counted over all documents. Texts are searched once; only the candidates, few beside the text, are shuffled.
     """
-    dictionary = staged(corpus_dictionary(documents), "dictionary")
-    found = staged(describe(candidates(documents), dictionary), "candidates")
+    dictionary = staged(corpus_dictionary(documents.select("text")), "dictionary")
+    found = describe(staged(candidates(documents), "candidates"), dictionary)
+    forest = train(findings, dictionary)
+    if forest is None:
+        return found.select("doc_id", "position", "candidate", F.lit(None).cast("double").alias("score"), F.lit(None).cast("boolean").alias("is_secret"))
     score: Column = vector_to_array("probability")[1]
-    return train(labelled, dictionary).transform(found).select("doc_id", "position", "candidate", score.alias("score"), (score >= threshold).alias("is_secret"))
+    return forest.transform(found).select("doc_id", "position", "candidate", score.alias("score"), (score >= threshold).alias("is_secret"))
