@@ -22,6 +22,7 @@ from market_pulse.plans import bronze as bronze_plan
 from market_pulse.plans import checks, extract, freshness, gold, incremental, learned_sentiment, silver
 from market_pulse.session import materialize, scratch_dir, use_utc
 from market_pulse.sources import landing
+from market_pulse.sources.day_tables import read_day_table
 from market_pulse.sources.tables import read_table
 from market_pulse.warehouse import Warehouse
 
@@ -135,29 +136,18 @@ def silver_posts(spark: SparkSession, d: str) -> DataFrame:
     return _store(spark, silver.posts(_t(spark, d, "forum_posts")), f"{scratch_dir(spark, 'silver')}/silver_posts")
 
 
-# Per source: silver rebuild, key-wise merge, and the silver table's columns.
-_SILVER_OF = {
-    schemas.MARKETS: (silver.snapshots, silver.upsert_snapshots, schemas.SNAPSHOT_COLUMNS),
-    schemas.NEWS: (silver.articles, silver.upsert_articles, schemas.ARTICLE_COLUMNS),
-    schemas.POSTS: (silver.posts, silver.upsert_posts, schemas.POST_COLUMNS),
-}
-
-
 def _upsert(spark: SparkSession, d: str, source: str) -> DataFrame:
-    """Store silver over the given bronze, append unseen landing files to bronze, merge them in by key.
+    """Store silver over the given bronze by day, append unseen landing files to bronze, merge them in by key.
 
     The stored table keeps its ``_source_file`` lineage so the merge applies
     the same tie-break as a rebuild; the returned table drops it.
     """
-    build, merge, cols = _SILVER_OF[source]
     root = scratch_dir(spark, "upsert")
     loaded = _t(spark, d, schemas.BRONZE_TABLE[source])
-    stored_path = f"{root}/silver"
-    _store(spark, build(loaded, keep_lineage=True), stored_path)
+    incremental.create_silver(loaded, source, f"{root}/silver")
     bronze_plan.append_bronze(_t(spark, d, "landing_lines"), source, loaded, f"{root}/bronze", _now())
-    new_rows = bronze_plan.read_bronze(spark, source, [f"{root}/bronze"])
-    incremental.replace_table(spark, merge(spark.read.parquet(stored_path), new_rows), stored_path)
-    return spark.read.parquet(stored_path).select(*cols)
+    incremental.merge_silver(spark, bronze_plan.read_bronze(spark, source, [f"{root}/bronze"]), source, f"{root}/silver")
+    return read_day_table(spark, f"{root}/silver").select(*incremental.SILVER[source].columns)
 
 
 def silver_snapshots_upsert(spark: SparkSession, d: str) -> DataFrame:
