@@ -24,6 +24,7 @@ from market_pulse.session import materialize, scratch_dir, use_utc
 from market_pulse.sources import landing
 from market_pulse.sources.day_tables import read_day_table
 from market_pulse.sources.tables import read_table
+from market_pulse.streaming import bronze_stream
 from market_pulse.warehouse import Warehouse
 
 
@@ -85,6 +86,31 @@ def bronze_posts_load(spark: SparkSession, d: str, warehouse: str | None = None)
     return _bronze_load(spark, d, schemas.POSTS, warehouse)
 
 
+def _bronze_stream(spark: SparkSession, d: str, source: str, warehouse: str | None) -> DataFrame:
+    """Stream the landed lines of ``source`` into the bronze table of a warehouse, and return that table."""
+    use_utc(spark)
+    root = warehouse or scratch_dir(spark, "stream")
+    # As a pattern, the table may be a single file or a folder of files.
+    lines = spark.readStream.schema(schemas.LANDING_LINES_DDL).parquet(f"{d.rstrip('/')}/landing_lines*.parquet")
+    bronze_stream.load_stream(lines, source, root)
+    return Warehouse(spark, root).bronze(source)
+
+
+def bronze_markets_stream(spark: SparkSession, d: str, warehouse: str | None = None) -> DataFrame:
+    """Bronze markets, loaded as a stream."""
+    return _bronze_stream(spark, d, schemas.MARKETS, warehouse)
+
+
+def bronze_news_stream(spark: SparkSession, d: str, warehouse: str | None = None) -> DataFrame:
+    """Bronze news, loaded as a stream."""
+    return _bronze_stream(spark, d, schemas.NEWS, warehouse)
+
+
+def bronze_posts_stream(spark: SparkSession, d: str, warehouse: str | None = None) -> DataFrame:
+    """Bronze forum posts, loaded as a stream."""
+    return _bronze_stream(spark, d, schemas.POSTS, warehouse)
+
+
 def timestamp_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """Bronze time texts that are present but not ISO-8601; written to a side table."""
     bad = bronze_plan.timestamp_quarantine(_bronze_by_table(spark, d))

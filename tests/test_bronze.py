@@ -6,6 +6,7 @@ Lines below are made up for the tests; some are deliberately broken JSON.
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import os
 
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from market_pulse import schemas
 from market_pulse.plans import bronze
 from market_pulse.sources import landing
+from market_pulse.warehouse import Warehouse
 from market_pulse.streaming import bronze_stream
 
 T = dt.datetime(2026, 6, 1, 0, 0, 0)
@@ -78,7 +80,7 @@ def test_incremental_load_runs_once_per_file(spark, tmp_root):
 
 
 def test_stream_load_is_exactly_once_across_restarts(spark, tmp_root):
-    arrivals, target, ckpt = f"{tmp_root}/arrivals", f"{tmp_root}/bronze", f"{tmp_root}/ckpt"
+    arrivals, house = f"{tmp_root}/arrivals", Warehouse(spark, f"{tmp_root}/house")
     rows = [("reddit", f"/l/reddit/f{i}.json", j, f'{{"post_id": "p{i}-{j}"}}') for i in range(4) for j in (1, 2)]
 
     def arrive(batch, name):
@@ -86,8 +88,8 @@ def test_stream_load_is_exactly_once_across_restarts(spark, tmp_root):
 
     def run():
         stream = spark.readStream.schema(schemas.LANDING_LINES_DDL).option("maxFilesPerTrigger", 1).parquet(f"{arrivals}/*")
-        bronze_stream.load_stream(stream, "reddit", target, ckpt)
-        return bronze_stream.read_stream_bronze(spark, "reddit", target)
+        bronze_stream.load_stream(stream, "reddit", house.root)
+        return house.bronze("reddit")
 
     arrive(rows[:4], "a")
     assert run().count() == 4
@@ -96,6 +98,9 @@ def test_stream_load_is_exactly_once_across_restarts(spark, tmp_root):
     out = run()
     assert out.count() == 8 and out.select("post_id").distinct().count() == 8
     assert out.select("_source_file").distinct().count() == 4
+    shutil.rmtree(f"{house.root}/streams")                      # the stream forgot its progress: every batch is repeated
+    assert run().count() == 8
+    assert house.load(lines(spark, rows), T) is None            # a batch job shares the record of loaded files
 
 
 def test_unseen_files_compares_exact_paths(spark):
@@ -190,8 +195,8 @@ def test_stream_load_equals_batch_load(spark, tmp_root):
     files = ls.select("file_path").distinct().count()
     ls.repartition(files, "file_path").write.parquet(f"{tmp_root}/arrivals")
     stream = spark.readStream.schema(schemas.LANDING_LINES_DDL).option("maxFilesPerTrigger", 2).parquet(f"{tmp_root}/arrivals")
-    bronze_stream.load_stream(stream, "news", f"{tmp_root}/bronze", f"{tmp_root}/ckpt")
-    streamed = bronze_stream.read_stream_bronze(spark, "news", f"{tmp_root}/bronze")
+    bronze_stream.load_stream(stream, "news", tmp_root + "/house")
+    streamed = Warehouse(spark, tmp_root + "/house").bronze("news")
     batch = landing.bronze_rows(ls, "news", T)
     cols = [c for c in batch.columns if c != "_loaded_at"]
     assert diff(spark_rows(streamed, cols), spark_rows(batch, cols)) == ""

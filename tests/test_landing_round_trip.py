@@ -11,6 +11,7 @@ from market_pulse import schemas
 from market_pulse.plans import bronze
 from market_pulse.sources import landing
 from market_pulse.streaming import bronze_stream
+from market_pulse.warehouse import Warehouse
 
 
 def records(spark, run, ingested, ids):
@@ -33,12 +34,12 @@ def test_land_then_load_in_batch(spark, tmp_root):
 
 
 def test_land_then_load_as_stream_across_restarts(spark, tmp_root):
-    land, target, ckpt = f"{tmp_root}/landing", f"{tmp_root}/bronze", f"{tmp_root}/ckpt"
+    land, house = f"{tmp_root}/landing", Warehouse(spark, f"{tmp_root}/house")
     landing.land_records(records(spark, "r1", "2026-06-01T00:00:05+00:00", [1, 2]), land, "reddit")
 
     def run():
-        bronze_stream.load_stream(bronze_stream.landing_line_stream(spark, land, "reddit"), "reddit", target, ckpt)
-        return bronze_stream.read_stream_bronze(spark, "reddit", target)
+        bronze_stream.load_stream(bronze_stream.landing_line_stream(spark, land, "reddit"), "reddit", house.root)
+        return house.bronze("reddit")
 
     assert run().count() == 2
     assert run().count() == 2
