@@ -20,6 +20,7 @@ from market_pulse.functions.text import clean_text
 from market_pulse.operators import quality
 from market_pulse.plans import bronze as bronze_plan
 from market_pulse.plans import checks, extract, freshness, gold, incremental, learned_sentiment, silver
+from market_pulse.plans.forum_index import ForumIndex
 from market_pulse.session import materialize, scratch_dir, use_utc
 from market_pulse.sources import landing
 from market_pulse.sources.day_tables import read_day_table
@@ -320,6 +321,13 @@ def search_posts(spark: SparkSession, d: str) -> DataFrame:
     return gold.search_posts(_t(spark, d, "forum_posts"), dim)
 
 
+def forum_word_index(spark: SparkSession, d: str, folder: str | None = None) -> DataFrame:
+    """The word index of all forum posts, stored by day. With a lasting ``folder``, only new and changed posts are indexed."""
+    index = ForumIndex(spark, folder or scratch_dir(spark, "forum-index"))
+    index.update(_t(spark, d, "forum_posts"))
+    return index.words()
+
+
 def newest_posts_per_coin(spark: SparkSession, d: str) -> DataFrame:
     """Per coin, the newest 300 posts of the past-week search."""
     return gold.newest_posts_per_coin(search_posts(spark, d))

@@ -80,31 +80,41 @@ class TableChecks:
     checks: list[Check] = field(default_factory=list)
 
 
-def evaluate(suite: Sequence[TableChecks], tables: dict[str, DataFrame]) -> DataFrame:
+def row_failures(checks: Sequence[Check]) -> dict[str, Column]:
+    """An aggregate for each check that looks at one row at a time, by the check's name: the number of rows that fail it."""
+    found = {}
+    for c in checks:
+        col = F.col(c.columns[0])
+        if c.kind == "not_null":
+            found[c.name] = F.count_if(col.isNull())
+        elif c.kind == "range":
+            found[c.name] = F.count_if(_out_of_range(col, c.low, c.high))
+        elif c.kind == "accepted":
+            found[c.name] = F.count_if(_not_accepted(col, list(c.values)))
+    return found
+
+
+def evaluate(suite: Sequence[TableChecks], tables: dict[str, DataFrame], observed: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
     """Failure counts of every check, as ``(table_name, check_name, failures)``.
 
     Failures: unique, key groups with over one row (nulls group together,
     a single column ignores nulls); not_null, null rows; range and accepted,
     non-null values outside; relationship, rows with a non-null value
     missing from the parent.
+
+    ``observed`` gives ``row_failures`` that were counted while a table was
+    written, by table and check; such a table is not scanned for them again.
     """
     parts: list[DataFrame] = []
     for tc in suite:
         df = tables[tc.table_name]
-        row_checks = [c for c in tc.checks if c.kind in ("not_null", "range", "accepted")]
-        if row_checks:
-            aggs = []
-            for c in row_checks:
-                col = F.col(c.columns[0])
-                if c.kind == "not_null":
-                    bad = col.isNull()
-                elif c.kind == "range":
-                    bad = _out_of_range(col, c.low, c.high)
-                else:
-                    bad = _not_accepted(col, list(c.values))
-                aggs.append(F.count_if(bad).alias(f"c{len(aggs)}"))
-            counts = df.agg(*aggs)
-            stack = ", ".join(f"'{c.name}', c{i}" for i, c in enumerate(row_checks))
+        row_checks = row_failures(tc.checks)
+        if row_checks and observed and tc.table_name in observed:
+            counted = [(tc.table_name, name, observed[tc.table_name].get(name, 0)) for name in row_checks]
+            parts.append(df.sparkSession.createDataFrame(counted, "table_name string, check_name string, failures long"))
+        elif row_checks:
+            counts = df.agg(*[failures.alias(f"c{i}") for i, failures in enumerate(row_checks.values())])
+            stack = ", ".join(f"'{name}', c{i}" for i, name in enumerate(row_checks))
             parts.append(
                 counts.selectExpr(f"stack({len(row_checks)}, {stack}) as (check_name, failures)")
                 .select(F.lit(tc.table_name).alias("table_name"), "check_name", F.col("failures").cast("bigint"))

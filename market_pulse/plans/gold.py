@@ -291,7 +291,13 @@ def latest_post_texts(forum_posts: DataFrame) -> DataFrame:
     """One row per post id: title, body and creation time of its latest landed row."""
     df = forum_posts.filter(F.col("post_id").isNotNull()).withColumn("_at", parse_iso_utc(F.col("_ingested_at")))
     latest = keep_first(df, ["post_id"], [F.col("_at").desc_nulls_last(), F.col("_source_file").desc_nulls_last()])
-    return latest.select("post_id", "title", "selftext", "created_utc", "_at")
+    return latest.select("post_id", "title", "selftext", "created_utc", "_at", "_source_file")
+
+
+def searched_terms(dimension: DataFrame) -> DataFrame:
+    """What the forum search looks for: names and tickers of coins that have both, ignoring case."""
+    coins = dimension.filter((F.length("name") > 0) & (F.length("symbol") > 0)).select("coin_id", "name", "symbol")
+    return name_and_ticker_terms(coins, ticker_case_sensitive=False)
 
 
 def search_posts(forum_posts: DataFrame, dimension: DataFrame, as_of: dt.datetime | None = None,
@@ -317,9 +323,7 @@ def search_posts(forum_posts: DataFrame, dimension: DataFrame, as_of: dt.datetim
     cand = latest_post_texts(light).filter(recent).withColumn("created_at", created).withColumn(
         "_text", F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("selftext", F.lit("")))
     )
-    coins = dimension.filter((F.length("name") > 0) & (F.length("symbol") > 0)).select("coin_id", "name", "symbol")
-    terms = name_and_ticker_terms(coins, ticker_case_sensitive=False)
-    hits = find_mentions(cand, ["post_id"], "_text", terms, exact=False)
+    hits = find_mentions(cand, ["post_id"], "_text", searched_terms(dimension), exact=False)
     return hits.join(cand.select("post_id", "created_at"), "post_id").select("coin_id", "post_id", "created_at")
 
 
