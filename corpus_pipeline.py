@@ -70,7 +70,7 @@ def sample_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents into sequences of at most 1,024 tokens; a null text gives its end mark alone."""
-    return packed_sequences(docs, vocabulary("byte_bpe_50k.tiktoken"))
+    return packed_sequences(docs, vocabulary("byte_bpe_50k.tiktoken"), vocabulary("byte_bpe_50k.json"))
 
 
 STAGES = [

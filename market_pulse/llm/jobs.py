@@ -50,7 +50,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document in sequences of at most 1,024 tokens."""
-    return packing.packed_sequences(read_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+    return packing.packed_sequences(read_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), vocabulary("byte_bpe_50k.json"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

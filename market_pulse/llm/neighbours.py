@@ -85,9 +85,9 @@ def nearest_neighbours(embeddings: DataFrame, asked: Column, k: int = 5, curves:
     vectors = staged(rows.groupBy("embedding").agg(F.min("vec_id").alias("group_id"), F.max("asked").alias("asked")), "vectors")
     members = staged(rows.join(vectors.select("embedding", "group_id"), "embedding").select("group_id", "vec_id", "asked"), "members")
 
-    count = max(1, vectors.count())
-    edges = _window_edges(vectors, count, curves, max(window, 8 * (k + 1) / count))
-    blocks = max(LEAST_BLOCKS, -(-count // BLOCK_ROWS))
+    counts = {row["width"]: row["count"] for row in vectors.groupBy(F.size("embedding").alias("width")).count().collect()}
+    edges = _window_edges(vectors, counts, curves, window, k)
+    blocks = max(LEAST_BLOCKS, -(-sum(counts.values()) // BLOCK_ROWS))
     row = [F.size("embedding").alias("width"), "group_id", "embedding"]
     stored = vectors.select(F.pmod(F.xxhash64("group_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("visits"), *row)
     visiting = vectors.where("asked").select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("visits"), *row)
@@ -104,16 +104,23 @@ def nearest_neighbours(embeddings: DataFrame, asked: Column, k: int = 5, curves:
     return answers.select("query_id", F.row_number().over(best).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _window_edges(vectors: DataFrame, count: int, curves: int, share: float) -> dict[int, list[np.ndarray]]:
-    """For each length of vectors, the keys at which the windows of every curve begin, from a sample of bounded size."""
+def _window_edges(vectors: DataFrame, counts: dict[int, int], curves: int, window: float, k: int) -> dict[int, list[np.ndarray]]:
+    """For each length of vectors, the keys at which the windows of every curve begin, from a sample of bounded size.
+
+    Windows hold the share ``window`` of the vectors of their length, and more where that would be few.
+    """
     draw = F.pmod(F.xxhash64("group_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
-    sample = vectors.where(draw < SAMPLE_ROWS / count).select("embedding").toArrow().to_pandas()["embedding"]
-    cuts = np.arange(share, 1, share)
-    edges = {}
-    for width, part in sample.groupby(sample.map(len)):
-        units = _unit(part)
-        edges[width] = [np.unique(np.quantile(curve_keys(units, curve), cuts)) for curve in range(curves)]
-    edges[0] = [np.empty(0)]  # vectors of a length too rare for the sample share one window
+    shares = {width: max(window, 8 * (k + 1) / count) for width, count in counts.items()}
+    wide = {width: count for width, count in counts.items() if shares[width] < 0.5}  # the others have one window
+    edges: dict[int, list[np.ndarray]] = {0: [np.empty(0)]}
+    if wide:
+        drawn = F.lit(False)
+        for width, count in wide.items():
+            drawn = drawn | ((F.size("embedding") == width) & (draw < SAMPLE_ROWS / len(wide) / count))
+        sample = vectors.where(drawn).select("embedding").toArrow().to_pandas()["embedding"]
+        for width, part in sample.groupby(sample.map(len)):
+            units, cuts = _unit(part), np.arange(shares[width], 1, shares[width])
+            edges[width] = [np.unique(np.quantile(curve_keys(units, curve), cuts)) for curve in range(curves)]
     return edges
 
 

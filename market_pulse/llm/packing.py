@@ -32,6 +32,21 @@ def _encoding(ranks_file: str):
     return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(tokenizer_file: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
+def token_ids(text: str, ranks_file: str, tokenizer_file: str) -> list[int]:
+    """The text's ids. Runs of about a million blanks are too long for the faster library; the slower one takes such texts."""
+    try:
+        return _encoding(ranks_file).encode(text, allowed_special="all")
+    except ValueError:
+        return _tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids
+
+
 def combinations(lengths: np.ndarray, window: int) -> list[tuple[int, ...]]:
     """Shallow combinations of the given lengths that fill a window: all pairs, and a few triples for each length."""
     there, found = set(lengths.tolist()), set()
@@ -104,7 +119,7 @@ def pack(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
-def packed_sequences(documents: DataFrame, ranks_file: str, window: int = 1024, end_id: int = 0) -> DataFrame:
+def packed_sequences(documents: DataFrame, ranks_file: str, tokenizer_file: str, window: int = 1024, end_id: int = 0) -> DataFrame:
     """Where every token of every document lies in sequences of at most ``window`` tokens.
 
     Reads ``doc_id`` and ``text``. A document is the token ids of its text followed by ``end_id``; a null text is empty
@@ -112,17 +127,17 @@ def packed_sequences(documents: DataFrame, ranks_file: str, window: int = 1024,
     Returns a row for each piece: ``doc_id``, ``start`` and ``length`` (in the document's ids), ``ids_crc32`` (of the
     ids as little-endian unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` (in the sequence,
     without gaps from 0). Rows that repeat a ``doc_id``, or have none, are packed like any other. Other columns are
-    not read. ``ranks_file`` lists the byte-level vocabulary by rank; its path must be valid on every executor.
+    not read. ``ranks_file`` lists the byte-level vocabulary by rank, and ``tokenizer_file`` describes the same vocabulary for
+    the tokenizers library; both paths must be valid on every executor.
 
     The lengths are spread at random over bundles of bounded size, so each has the shape of the whole histogram and is
     packed on its own.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(text or "", ranks_file, tokenizer_file), end_id], "<u4")
                 rows += [(doc_id, at, len(part := ids[at : at + window]), zlib.crc32(part.tobytes()), len(ids)) for at in range(0, len(ids), window)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"]).astype({"doc_id": "Int64"})
 

@@ -44,8 +44,10 @@ def test_packed_pieces_rebuild_every_document(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    rows = packing.packed_sequences(table(spark), vocabulary("byte_bpe_50k.tiktoken")).toPandas()
-    ids = [(i, np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4")) for i, t in TEXTS]
+    texts = [*TEXTS, (7, "far" + " " * 1_000_000 + "apart\n")]
+    files = vocabulary("byte_bpe_50k.tiktoken"), vocabulary("byte_bpe_50k.json")
+    rows = packing.packed_sequences(spark.createDataFrame([(i, t, 0) for i, t in texts], "doc_id long, text string, length int"), *files).toPandas()
+    ids = [(i, np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4")) for i, t in texts]
     wanted = sorted((str(i), a, min(1024, len(x) - a), zlib.crc32(x[a : a + 1024].tobytes()), len(x)) for i, x in ids for a in range(0, len(x), 1024))
     got = zip(["None" if np.isnan(i) else str(int(i)) for i in rows["doc_id"].astype(float)], rows["start"], rows["length"], rows["ids_crc32"], rows["doc_tokens"])
     assert sorted(got) == wanted
@@ -53,6 +55,28 @@ def test_packed_pieces_rebuild_every_document(spark):
         assert part["offset"].tolist() == [0, *part["length"].cumsum()[:-1]] and part["length"].sum() <= 1024
 
 
+def test_empty_tables(spark):
+    documents = table(spark).limit(0)
+    assert packing.packed_sequences(documents, vocabulary("byte_bpe_50k.tiktoken"), vocabulary("byte_bpe_50k.json")).count() == 0
+    assert token_counts.prefix_token_counts(documents, vocabulary("piece_bpe_32k.model")).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert nearest_neighbours(vectors, F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_neighbours_of_rare_lengths(spark):
+    random = np.random.default_rng(6)
+    vectors = [(i, random.normal(size=16).tolist()) for i in range(3000)] + [(10_000 + i, random.normal(size=8).tolist()) for i in range(30)] + [(20_000, [1.0, 2.0])]
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    rows = nearest_neighbours(frame, F.col("vec_id") >= 10_000).collect()
+    found = {}
+    for r in sorted(rows, key=lambda r: r["rank"]):
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    ids, unit = np.arange(10_000, 10_030), np.array([v for i, v in vectors if 10_000 <= i < 20_000])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    scores = unit @ unit.T - 2 * np.eye(30)
+    assert found == {int(i): ids[np.argsort(-scores[k])[:5]].tolist() for k, i in enumerate(ids)}
+
+
 def test_packing_wastes_little():
     lengths = np.random.default_rng(3).integers(1, 1025, 20_000)
     sequence, _ = packing.pack(lengths, 1024)
