@@ -177,7 +177,9 @@ def landing_file_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     out = None
     for name, df in tables.items():
-        row = F.struct(*[F.col(c) for c in df.columns if c != "_loaded_at"])
+        # Rows are told apart by 128 bits of hash, so texts don't travel; nulls are hashed as such.
+        values = [part for c in df.columns if c != "_loaded_at" for part in (F.col(c), F.col(c).isNull())]
+        row = F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
         # Every level keeps fixed-width buffers (counts, times), so each is a
         # hash aggregate with map-side combining; the one string minimum runs
         # over distinct (file, run) pairs only.

@@ -270,7 +270,7 @@ def sentiment_price_correlation(pairs: DataFrame, min_pairs: int = 3) -> DataFra
     """
     x, y = F.col("news_sentiment"), F.col("next_day_change_pct")
     g = pairs.filter(x.isNotNull() & y.isNotNull()).groupBy("coin_id").agg(
-        F.count(F.lit(1)).alias("pairs"), F.corr(x, y).alias("_r"),
+        F.count(F.lit(1)).alias("pairs"), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("_r"),
         F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"),
     )
     ok = (F.col("pairs") >= min_pairs) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
