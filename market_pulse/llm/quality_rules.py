@@ -51,7 +51,8 @@ def judge_by_rules(documents: DataFrame, labels: DataFrame, labelled_rows: int =
         F.min("quality").alias("label"), F.max("quality").alias("other")).where("label = other").drop("other")
     share = min(1.0, labelled_rows / max(1, known.count()))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30) < share
-    sample = staged(statistics.select("doc_id", "features").join(known.where(drawn), "doc_id"), "labelled")
+    few = F.broadcast(known.where(drawn))  # by the row limit, whatever the size of the tables
+    sample = staged(statistics.select("doc_id", "features").join(few, "doc_id"), "labelled")
     if sample.select("label").distinct().count() < 2:
         scored = statistics.drop("features").withColumn("score", F.lit(None).cast("double"))
     else:
