@@ -94,25 +94,19 @@ def row_failures(checks: Sequence[Check]) -> dict[str, Column]:
     return found
 
 
-def evaluate(suite: Sequence[TableChecks], tables: dict[str, DataFrame], observed: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
+def evaluate(suite: Sequence[TableChecks], tables: dict[str, DataFrame]) -> DataFrame:
     """Failure counts of every check, as ``(table_name, check_name, failures)``.
 
     Failures: unique, key groups with over one row (nulls group together,
     a single column ignores nulls); not_null, null rows; range and accepted,
     non-null values outside; relationship, rows with a non-null value
     missing from the parent.
-
-    ``observed`` gives ``row_failures`` that were counted while a table was
-    written, by table and check; such a table is not scanned for them again.
     """
     parts: list[DataFrame] = []
     for tc in suite:
         df = tables[tc.table_name]
         row_checks = row_failures(tc.checks)
-        if row_checks and observed and tc.table_name in observed:
-            counted = [(tc.table_name, name, observed[tc.table_name].get(name, 0)) for name in row_checks]
-            parts.append(df.sparkSession.createDataFrame(counted, "table_name string, check_name string, failures long"))
-        elif row_checks:
+        if row_checks:
             counts = df.agg(*[failures.alias(f"c{i}") for i, failures in enumerate(row_checks.values())])
             stack = ", ".join(f"'{name}', c{i}" for i, name in enumerate(row_checks))
             parts.append(
