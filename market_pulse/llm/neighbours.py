@@ -74,7 +74,7 @@ def nearest_neighbours(embeddings: DataFrame, asked: Column, k: int = 5, curves:
     With fewer than ``k`` others all are returned. Rows that repeat a ``vec_id`` should not occur.
 
     Equal vectors are searched once. Every other vector has a place along ``curves`` Hilbert curves through random
-    projections. Each curve is cut into windows that hold the share ``window`` of all vectors, and a query is compared
+    projections. Each curve is cut into windows that hold the share ``window`` of the vectors of one length, and a query is compared
     with its own and both neighbouring windows of every curve; the best of all curves are merged.
 
     The vectors are dealt once into blocks of bounded size, each of which holds its part of every window, and the
